@@ -266,3 +266,21 @@ def null_token(landing: Landing, fmt: DumpFormat = DumpFormat(), layout: ScanLay
             F.sum(F.size(F.filter(fields, lambda x: x == fmt.null_token))).cast("bigint").alias("null_texts"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the landing tables, used by the tests.
+
+DUMP_SCAN_SQL = """
+SELECT archive_id, member, count(*) AS lines, CAST(sum(octet_length(raw) + 1) AS BIGINT) AS bytes,
+       min(line_no) AS first_line_no, max(line_no) AS last_line_no
+FROM dump_lines GROUP BY archive_id, member
+"""
+
+ENCODING_ANOMALIES_SQL = """
+SELECT archive_id, member,
+       count(*) FILTER (WHERE right(hex(raw), 2) = '0D') AS crlf_lines,
+       arg_min(starts_with(hex(raw), 'EFBBBF'), line_no) AS bom,
+       count(*) FILTER (WHERE regexp_matches(hex(raw), '^(..)*?[89A-F].')) AS non_ascii_lines,
+       count(*) FILTER (WHERE octet_length(raw) = 0 OR hex(raw) = '0D') AS blank_lines
+FROM dump_lines GROUP BY archive_id, member
+"""

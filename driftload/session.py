@@ -5,25 +5,56 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def build_session(master: str | None = None, app_name: str = "driftload") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for.
+# Row bound under which a derived metadata table (one row per load, per member,
+# per version table) is broadcast to every task; beyond it the join shuffles.
+BROADCAST_ROW_LIMIT = 2_000_000
+
 
-    Adaptive execution stays on: metadata joins are planned as shuffles and turned
-    into broadcast joins at run time only when their measured size is small.
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the runtime SQL settings the jobs are designed around.
+
+    Plan-time broadcasts are switched off: Parquet listings are compressed and the
+    planner's size estimates for derived tables are unreliable, so a line table
+    could look small. Adaptive execution still turns a join into a broadcast once
+    a shuffle has measured one side as small, and splits skewed partitions.
     """
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(32 * 1024 * 1024))
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
+def build_session(master: str | None = None, app_name: str = "driftload") -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs are tuned for."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return (
-        builder.config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return tune(builder.config("spark.ui.enabled", "false").getOrCreate())
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast `df` only when it is proven small; otherwise return it unchanged.
+
+    `df` should be materialised (checkpointed) metadata, so counting it is cheap.
+    Beyond the bound the join is left to a shuffle, with adaptive skew handling.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small derived table by checkpointing it.
+
+    The checkpoint lands in the cluster's shared checkpoint folder, so losing an
+    executor never forces the table to be recomputed from the raw listings.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
