@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.text import DumpFormat
-from driftload.session import bounded_broadcast, materialise
+from driftload.session import BROADCAST_ROW_LIMIT, materialise
 from driftload.functions.types import is_valid_text
 from driftload.operators import parse, schemas
 from driftload.sources.landing import Landing
@@ -61,11 +61,20 @@ class LoadPlan:
             return self._manifest
         return self._keep(schemas.ingest_manifest(self.landing))
 
+    @cached_property
+    def sidecar_columns(self) -> DataFrame:
+        """Every sidecar column with its mapped type and first position."""
+        return self._keep(schemas.type_map_join(self.landing))
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return self._keep(schemas.resolved_version_schema(self.landing, self.manifest, self.sidecar_columns))
+
     @cached_property
     def version_schema(self) -> DataFrame:
         if self._version_schema is not None:
             return self._version_schema
-        return self._keep(schemas.version_table_create(self.landing, self.manifest))
+        return self._keep(schemas.version_table_create(self.landing, self.manifest, self.resolved))
 
     @cached_property
     def version_schema_rows(self) -> list:
@@ -78,80 +87,82 @@ class LoadPlan:
 
     @cached_property
     def own_schema_usable(self) -> DataFrame:
-        resolved = schemas.resolved_version_schema(self.landing, self.manifest)
-        return self._keep(resolved.groupBy(*LOAD_KEYS).agg(F.bool_and("known").alias("own_usable")))
+        return self.resolved.groupBy(*LOAD_KEYS).agg(F.bool_and("known").alias("own_usable"))
 
     # ---- headers ------------------------------------------------------
     @cached_property
-    def parsed(self) -> parse.ParsedMembers:
-        return parse.parse_members(self.landing, self.fmt, self.layout)
+    def member_headers(self) -> DataFrame:
+        return self._keep(parse.member_headers(self.landing, self.fmt))
 
     @cached_property
-    def header_positions(self) -> DataFrame:
-        """Each load's header names with their 1-based positions."""
-        headers = parse.header_scan(self.landing, self.fmt).withColumnRenamed("member", "data_member")
-        return self._keep(
-            self.manifest.select(*LOAD_KEYS, "data_member", "version_table")
-            .join(headers, ["archive_id", "data_member"])
-            .select(*LOAD_KEYS, "version_table", F.posexplode("columns").alias("i", "column_name"))
-            .withColumn("i", (F.col("i") + 1).cast("int"))
-        )
+    def parsed(self) -> parse.ParsedMembers:
+        return parse.parse_members(self.landing, self.fmt, self.layout, self.member_headers)
 
     @cached_property
     def ignored_names(self) -> DataFrame:
         """Per load, header names whose type in the load's own sidecar maps to binary."""
-        return self._keep(schemas.binary_column_filter(self.landing).select(*LOAD_KEYS, "column_name").distinct())
+        return self.sidecar_columns.filter(F.col("target_type") == "binary").select(*LOAD_KEYS, "column_name").distinct()
 
     @cached_property
-    def header_bind(self) -> DataFrame:
-        """Header names and version-table columns of every load, bound by name."""
-        loads = self.manifest.filter(F.col("data_member").isNotNull()).select(*LOAD_KEYS, "version_table")
-        table_cols = loads.join(self.version_schema.select("version_table", "column_name"), "version_table").select(
-            *LOAD_KEYS, "column_name", F.lit(True).alias("in_table")
+    def load_arrays(self) -> DataFrame:
+        """One row per load with its header, version-table columns and ignored names as arrays."""
+        headers = self.member_headers.select(
+            "archive_id", F.col("member").alias("data_member"), F.col("columns").alias("header")
         )
-        first = (
-            self.header_positions.join(loads, LOAD_KEYS + ["version_table"], "left_semi")
-            .join(self.version_schema.select("version_table").distinct(), "version_table", "left_semi")
-            .groupBy(*LOAD_KEYS, "column_name")
-            .agg(F.min("i").alias("header_pos"))
+        table_cols = self.version_schema.groupBy("version_table").agg(
+            F.array_sort(
+                F.collect_list(F.struct("pos", F.col("column_name").alias("name"), F.col("spark_type").alias("type")))
+            ).alias("table_cols")
         )
-        ignored = self.ignored_names.withColumn("ignored", F.lit(True))
+        ignored = self.ignored_names.groupBy(*LOAD_KEYS).agg(F.collect_set("column_name").alias("ignored"))
+        small = self.small
         return (
-            first.join(table_cols, LOAD_KEYS + ["column_name"], "full")
-            .join(ignored, LOAD_KEYS + ["column_name"], "left")
-            .select(
-                *LOAD_KEYS,
-                "column_name",
-                F.col("header_pos").cast("int").alias("header_pos"),
-                F.coalesce("in_table", F.lit(False)).alias("in_table"),
-                (F.col("header_pos").isNotNull() & F.coalesce("ignored", F.lit(False))).alias("ignored"),
-            )
+            self.manifest.join(small(headers), ["archive_id", "data_member"], "left")
+            .join(small(table_cols), "version_table", "left")
+            .join(small(ignored), LOAD_KEYS, "left")
+            .join(small(self.own_schema_usable), LOAD_KEYS, "left")
+            .withColumn("ignored", F.coalesce("ignored", F.array().cast("array<string>")))
         )
 
+    def small(self, df: DataFrame) -> DataFrame:
+        """Broadcast a per-load (or per-table, per-member) table when the load count is bounded.
+
+        Such tables have at most one row per load, version table or member of a
+        registered archive, so the manifest's size bounds them.
+        """
+        return F.broadcast(df) if self.manifest_rows <= BROADCAST_ROW_LIMIT else df
+
     @cached_property
-    def header_mismatch(self) -> DataFrame:
-        """Per load: unknown header names, repeated header names, missing columns."""
-        bind = self.header_bind
-        repeats = (
-            self.header_positions.join(self.version_schema.select("version_table").distinct(), "version_table", "left_semi")
-            .groupBy(*LOAD_KEYS, "column_name")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .filter("n > 1")
-            .groupBy(*LOAD_KEYS)
-            .agg(F.array_sort(F.collect_list("column_name")).alias("repeated"))
+    def manifest_rows(self) -> int:
+        rows = getattr(self.manifest, "known_rows", None)
+        return rows if rows is not None else self.manifest.count()
+
+    @cached_property
+    def header_bind(self) -> DataFrame:
+        """Header names and version-table columns of every load, bound by name."""
+        a = self.load_arrays.filter(
+            F.col("data_member").isNotNull() & F.col("table_cols").isNotNull() & F.col("header").isNotNull()
         )
-        empty = F.array().cast("array<string>")
-        summary = bind.groupBy(*LOAD_KEYS).agg(
-            F.array_sort(
-                F.collect_list(F.when(F.col("header_pos").isNotNull() & ~F.col("ignored") & ~F.col("in_table"), F.col("column_name")))
-            ).alias("unknown"),
-            F.array_sort(F.collect_list(F.when(F.col("header_pos").isNull() & F.col("in_table"), F.col("column_name")))).alias(
-                "missing"
+        names = F.array_distinct(F.concat("header", F.col("table_cols.name")))
+        return a.select(*LOAD_KEYS, "header", "table_cols", "ignored", F.explode(names).alias("column_name")).select(
+            *LOAD_KEYS,
+            "column_name",
+            F.when(F.array_position("header", F.col("column_name")) > 0, F.array_position("header", F.col("column_name")))
+            .cast("int")
+            .alias("header_pos"),
+            F.array_contains(F.col("table_cols.name"), F.col("column_name")).alias("in_table"),
+            (F.array_contains("header", F.col("column_name")) & F.array_contains("ignored", F.col("column_name"))).alias(
+                "ignored"
             ),
         )
-        return summary.join(repeats, LOAD_KEYS, "left").select(
-            *LOAD_KEYS, "unknown", F.coalesce("repeated", empty).alias("repeated"), "missing"
+
+    @cached_property
+    def header_mismatch(self) -> DataFrame:
+        """Per load: unknown header names, repeated header names, missing columns."""
+        a = self.load_arrays.filter(
+            F.col("data_member").isNotNull() & F.col("table_cols").isNotNull() & F.col("header").isNotNull()
         )
+        return a.select(*LOAD_KEYS, *_mismatch_columns())
 
     @cached_property
     def load_meta(self) -> DataFrame:
@@ -161,42 +172,22 @@ class LoadPlan:
         checked against (null when the name is ignored or not a table column).
         ``column_slots``: per version-table column, its header position or null.
         """
-        vs = self.version_schema
-        hp = self.header_positions
-        ignored = self.ignored_names.withColumn("ignored", F.lit(True))
-        slots = (
-            hp.join(vs.select("version_table", "column_name", "spark_type"), ["version_table", "column_name"], "left")
-            .join(ignored, LOAD_KEYS + ["column_name"], "left")
-            .groupBy(*LOAD_KEYS)
-            .agg(
-                _sorted_values(
-                    F.collect_list(
-                        F.struct(F.col("i").alias("k"), F.when(F.col("ignored").isNull(), F.col("spark_type")).alias("v"))
-                    )
-                ).alias("slot_types"),
-                F.max("i").alias("width"),
-            )
-        )
-        first = hp.groupBy(*LOAD_KEYS, "column_name").agg(F.min("i").alias("i"))
-        loads_with_table = self.manifest.select(*LOAD_KEYS, "version_table").join(
-            vs.select("version_table", "pos", "column_name"), "version_table"
-        )
-        column_slots = (
-            loads_with_table.join(first, LOAD_KEYS + ["column_name"], "left")
-            .groupBy(*LOAD_KEYS)
-            .agg(_sorted_values(F.collect_list(F.struct(F.col("pos").alias("k"), F.col("i").alias("v")))).alias("column_slots"))
+        a = self.load_arrays
+        header = F.coalesce("header", F.array().cast("array<string>"))
+        cols = F.col("table_cols")
+        slot_types = F.transform(
+            header,
+            lambda h: F.when(
+                ~F.array_contains("ignored", h), F.element_at(F.filter(cols, lambda c: c["name"] == h), 1)["type"]
+            ),
         )
-        mismatch = self.header_mismatch.select(
-            *LOAD_KEYS, ((F.size("unknown") == 0) & (F.size("repeated") == 0)).alias("header_ok")
+        column_slots = F.transform(
+            cols, lambda c: F.when(F.array_position(header, c["name"]) > 0, F.array_position(header, c["name"]).cast("int"))
         )
-        has_table = vs.select("version_table").distinct().withColumn("has_table", F.lit(True))
+        mismatch = _mismatch_columns()
+        header_ok = F.size(mismatch[0]) + F.size(mismatch[1]) == 0
         return self._keep(
-            self.manifest.join(self.own_schema_usable, LOAD_KEYS, "left")
-            .join(has_table, "version_table", "left")
-            .join(slots, LOAD_KEYS, "left")
-            .join(column_slots, LOAD_KEYS, "left")
-            .join(mismatch, LOAD_KEYS, "left")
-            .select(
+            a.select(
                 "archive_id",
                 "member",
                 "data_member",
@@ -205,11 +196,11 @@ class LoadPlan:
                 "src_version",
                 "version_table",
                 F.coalesce("own_usable", F.lit(False)).alias("own_usable"),
-                F.coalesce("has_table", F.lit(False)).alias("has_table"),
-                F.coalesce("width", F.lit(0)).alias("width"),
-                "slot_types",
-                "column_slots",
-                F.coalesce("header_ok", F.lit(True)).alias("header_ok"),
+                cols.isNotNull().alias("has_table"),
+                F.size(header).alias("width"),
+                F.when(cols.isNotNull(), slot_types).alias("slot_types"),
+                F.when(cols.isNotNull(), column_slots).alias("column_slots"),
+                F.when(cols.isNotNull() & F.col("header").isNotNull(), header_ok).otherwise(F.lit(True)).alias("header_ok"),
             )
         )
 
@@ -266,7 +257,7 @@ class LoadPlan:
             *LOAD_KEYS, "data_member", "version_table", "has_table", "width", "slot_types"
         )
         records = self.parsed.records.withColumnRenamed("member", "data_member")
-        joined = records.join(bounded_broadcast(loads), ["archive_id", "data_member"])
+        joined = records.join(self.small(loads), ["archive_id", "data_member"])
         flags = self._value_flags(F.col("fields"), F.col("slot_types"))
         count_ok = F.size("fields") == F.col("width")
         bad_slots = F.filter(
@@ -321,7 +312,9 @@ class LoadPlan:
     def typed_cast(self, checked: DataFrame | None = None) -> DataFrame:
         """Every field value that does not convert to its column's type."""
         checked = self.checked_records if checked is None else checked
-        hp = self.header_positions.select(*LOAD_KEYS, F.col("i").alias("slot"), "column_name")
+        hp = self.load_arrays.select(*LOAD_KEYS, F.posexplode("header").alias("slot", "column_name")).withColumn(
+            "slot", (F.col("slot") + 1).cast("int")
+        )
         types = self.version_schema.select("version_table", "column_name", "spark_type")
         bad = checked.filter(F.size("bad_slots") > 0).select(
             *LOAD_KEYS, "data_member", "version_table", "record_no", "fields", F.explode("bad_slots").alias("slot")
@@ -349,6 +342,22 @@ class LoadPlan:
         )
 
 
+def _mismatch_columns() -> list[Column]:
+    """unknown, repeated and missing name arrays from header, table_cols and ignored."""
+    header = F.coalesce("header", F.array().cast("array<string>"))
+    table_names = F.coalesce(F.col("table_cols.name"), F.array().cast("array<string>"))
+    unknown = F.array_sort(
+        F.array_distinct(
+            F.filter(header, lambda h: ~F.array_contains("ignored", h) & ~F.array_contains(table_names, h))
+        )
+    )
+    repeated = F.array_sort(
+        F.array_distinct(F.filter(header, lambda h: F.size(F.filter(header, lambda x: x == h)) > 1))
+    )
+    missing = F.array_sort(F.filter(table_names, lambda n: ~F.array_contains(header, n)))
+    return [unknown.alias("unknown"), repeated.alias("repeated"), missing.alias("missing")]
+
+
 def load_audit_columns(outcomes: DataFrame) -> DataFrame:
     """The audit view of load outcomes."""
     return outcomes.select(

@@ -24,6 +24,7 @@ from driftload.functions.text import (
     record_fields,
 )
 from driftload.operators import scan
+from driftload.session import bounded_broadcast, materialise
 from driftload.sources.landing import Landing
 
 
@@ -48,19 +49,22 @@ def text_decode(landing: Landing, fmt: DumpFormat = DumpFormat()) -> DataFrame:
     )
 
 
-def header_lines(landing: Landing, fmt: DumpFormat = DumpFormat()) -> DataFrame:
-    """The header line (lowest line number) of every data member, decoded."""
+def member_headers(landing: Landing, fmt: DumpFormat = DumpFormat()) -> DataFrame:
+    """Every data member's header line (lowest line number) and its column names.
+
+    One aggregation over the lines (partial aggregation keeps a huge member
+    cheap); the result has one small row per member and serves both the header
+    checks and the record scan.
+    """
     return landing.lines.groupBy("archive_id", "member").agg(
         F.min("line_no").alias("header_line_no"),
-        decode_text(F.min_by("raw", "line_no"), fmt).alias("header_text"),
+        header_names(decode_text(F.min_by("raw", "line_no"), fmt), fmt).alias("columns"),
     )
 
 
 def header_scan(landing: Landing, fmt: DumpFormat = DumpFormat()) -> DataFrame:
     """Ordered, normalised column names of every data member's header."""
-    return header_lines(landing, fmt).select(
-        "archive_id", "member", header_names(F.col("header_text"), fmt).alias("columns")
-    )
+    return member_headers(landing, fmt).select("archive_id", "member", "columns")
 
 
 def dump_scan(landing: Landing) -> DataFrame:
@@ -102,7 +106,10 @@ def _chunk_of(line_no, size: int):
 
 
 def parse_members(
-    landing: Landing, fmt: DumpFormat = DumpFormat(), layout: ScanLayout = ScanLayout()
+    landing: Landing,
+    fmt: DumpFormat = DumpFormat(),
+    layout: ScanLayout = ScanLayout(),
+    headers: DataFrame | None = None,
 ) -> ParsedMembers:
     """Split every data member into records and fields.
 
@@ -118,12 +125,12 @@ def parse_members(
         _chunk_of(F.col("line_no"), layout.chunk_lines).alias("chunk"),
         normalise_line(decode_text(F.col("raw"), fmt)).alias("text"),
     )
-    headers = (
-        landing.lines.groupBy("archive_id", "member")
-        .agg(F.min("line_no").alias("header_line_no"))
-        .select("archive_id", "member", "header_line_no", _chunk_of(F.col("header_line_no"), layout.chunk_lines).alias("chunk"))
+    if headers is None:
+        headers = materialise(member_headers(landing, fmt))
+    first_lines = headers.select(
+        "archive_id", "member", "header_line_no", _chunk_of(F.col("header_line_no"), layout.chunk_lines).alias("chunk")
     )
-    lines = lines.join(headers, ["archive_id", "member", "chunk"], "left")
+    lines = lines.join(bounded_broadcast(first_lines), ["archive_id", "member", "chunk"], "left")
 
     # A physical line may hold line breaks once CRs are normalised; each piece is
     # its own line for the scan, ordered by (line_no, sub).
@@ -160,19 +167,15 @@ def parse_members(
             F.when(F.col("is_header") | (F.col("text") == ""), 0).otherwise(1).cast("bigint").alias("starts"),
         )
     )
-    line_schema = (
-        "archive_id bigint, member string, chunk bigint, line_no bigint, sub int, text string, fo int, "
-        "starts bigint, entered_0 int, entered_1 int, before_0 bigint, before_1 bigint, exit_0 int, "
-        "exit_1 int, count_0 bigint, count_1 bigint"
+    summary_schema = (
+        "archive_id bigint, member string, chunk bigint, exit_0 int, exit_1 int, count_0 bigint, count_1 bigint"
+    )
+    chunks = (
+        elements.select("archive_id", "member", "chunk", "line_no", "sub", "fo", "fq", "starts")
+        .groupBy("archive_id", "member", "chunk")
+        .applyInArrow(scan.summarise_chunk, summary_schema)
+        .withColumn("block", F.floor(F.col("chunk") / F.lit(layout.chunks_per_block)).cast("bigint"))
     )
-    scanned = elements.groupBy("archive_id", "member", "chunk").applyInArrow(scan.scan_lines, line_schema)
-
-    chunks = scanned.groupBy("archive_id", "member", "chunk").agg(
-        F.max("exit_0").alias("exit_0"),
-        F.max("exit_1").alias("exit_1"),
-        F.max("count_0").alias("count_0"),
-        F.max("count_1").alias("count_1"),
-    ).withColumn("block", F.floor(F.col("chunk") / F.lit(layout.chunks_per_block)).cast("bigint"))
     chunk_schema = (
         "archive_id bigint, member string, block bigint, chunk bigint, entered_0 int, entered_1 int, "
         "before_0 bigint, before_1 bigint, exit_0 int, exit_1 int, count_0 bigint, count_1 bigint"
@@ -189,51 +192,36 @@ def parse_members(
         "final_state int, records bigint"
     )
     block_scan = blocks.groupBy("archive_id", "member").applyInArrow(scan.scan_blocks, block_schema)
-
-    status = block_scan.groupBy("archive_id", "member").agg(
-        (F.max("final_state") == scan.OUTSIDE).alias("parses"),
-        F.max("records").alias("records"),
-    )
-    status = status.select(
-        "archive_id", "member", "parses", F.when(F.col("parses"), F.col("records")).alias("records")
-    )
-
     be = F.col("block_entered")
-    resolved_chunks = chunk_scan.join(
-        block_scan.filter(F.col("final_state") == scan.OUTSIDE), ["archive_id", "member", "block"]
-    ).select(
+    resolved = chunk_scan.join(block_scan, ["archive_id", "member", "block"]).select(
         "archive_id",
         "member",
         "chunk",
+        (F.col("final_state") == scan.OUTSIDE).alias("parses"),
+        "records",
         F.when(be == 0, F.col("entered_0")).when(be == 1, F.col("entered_1")).otherwise(2).alias("chunk_entered"),
         (F.col("block_before") + F.when(be == 0, F.col("before_0")).when(be == 1, F.col("before_1")).otherwise(0)).alias(
             "chunk_before"
         ),
     )
-
-    ce = F.col("chunk_entered")
-    entered = F.when(ce == 0, F.col("entered_0")).when(ce == 1, F.col("entered_1")).otherwise(2)
-    before = F.when(ce == 0, F.col("before_0")).when(ce == 1, F.col("before_1")).otherwise(0)
-    located = scanned.join(resolved_chunks, ["archive_id", "member", "chunk"]).select(
-        "archive_id",
-        "member",
-        "line_no",
-        "sub",
-        "text",
-        "fo",
-        entered.alias("entered"),
-        ((F.col("starts") == 1) & (entered == 0)).alias("is_start"),
-        (F.col("chunk_before") + before).alias("record_before"),
+    # One row per chunk: small, and reused by the status and by the line pass.
+    resolved = materialise(resolved)
+    status = resolved.groupBy("archive_id", "member").agg(
+        F.bool_and("parses").alias("parses"), F.max("records").alias("records")
     )
-    in_record = located.filter(F.col("is_start") | (F.col("entered") == scan.INSIDE)).select(
-        "archive_id",
-        "member",
-        "line_no",
-        "sub",
-        "text",
-        "is_start",
-        (F.col("record_before") + F.col("is_start").cast("bigint")).alias("record_no"),
-        (F.col("is_start") & (F.col("fo") == scan.OUTSIDE)).alias("single_line"),
+    status = status.select(
+        "archive_id", "member", "parses", F.when(F.col("parses"), F.col("records")).alias("records")
+    )
+    entries = bounded_broadcast(
+        resolved.filter("parses").select("archive_id", "member", "chunk", "chunk_entered", "chunk_before")
+    )
+    located_schema = (
+        "archive_id bigint, member string, line_no bigint, sub int, text string, record_no bigint, single_line boolean"
+    )
+    in_record = (
+        elements.join(entries, ["archive_id", "member", "chunk"])
+        .groupBy("archive_id", "member", "chunk")
+        .applyInArrow(scan.locate_records, located_schema)
     )
     single = in_record.filter("single_line").select("archive_id", "member", "record_no", "text")
     multi = (

@@ -57,6 +57,67 @@ def _ints(table: pa.Table, name: str, dtype=np.int64):
     return table.column(name).to_numpy().astype(dtype)
 
 
+def summarise_chunk(table: pa.Table) -> pa.Table:
+    """Summarise one chunk of lines as transitions for both entry states.
+
+    Input columns: archive_id, member, chunk, line_no, sub, fo, fq, starts.
+    Output: one row with the chunk's exit state and record count when entered
+    outside (_0) and inside (_1) a quote.
+    """
+    order = pc.sort_indices(table, sort_keys=[("line_no", "ascending"), ("sub", "ascending")])
+    t = table.take(order)
+    n = t.num_rows
+    fo, fq = _ints(t, "fo", np.int32), _ints(t, "fq", np.int32)
+    starts = _ints(t, "starts")
+    zeros = np.zeros(n, dtype=np.int64)
+    _, _, f0, n0 = prefix_states(fo, fq, starts, zeros, OUTSIDE)
+    _, _, f1, n1 = prefix_states(fo, fq, starts, zeros, INSIDE)
+    return pa.table(
+        {
+            "archive_id": t.column("archive_id").slice(0, 1),
+            "member": t.column("member").slice(0, 1),
+            "chunk": t.column("chunk").slice(0, 1),
+            "exit_0": pa.array([f0], pa.int32()),
+            "exit_1": pa.array([f1], pa.int32()),
+            "count_0": pa.array([n0], pa.int64()),
+            "count_1": pa.array([n1], pa.int64()),
+        }
+    )
+
+
+def locate_records(table: pa.Table) -> pa.Table:
+    """Assign every line of one chunk to its record, given the chunk's entry state.
+
+    Input columns: archive_id, member, chunk, line_no, sub, text, fo, fq, starts,
+    chunk_entered, chunk_before. Output: the lines that belong to a record, in
+    file order, with record_no (counted across the whole file), whether the line
+    starts its record, and whether the record is that single line.
+    """
+    order = pc.sort_indices(table, sort_keys=[("line_no", "ascending"), ("sub", "ascending")])
+    t = table.take(order)
+    n = t.num_rows
+    fo, fq = _ints(t, "fo", np.int32), _ints(t, "fq", np.int32)
+    starts = _ints(t, "starts")
+    entry = int(t.column("chunk_entered")[0].as_py()) if n else OUTSIDE
+    base = int(t.column("chunk_before")[0].as_py()) if n else 0
+    entered, before, _, _ = prefix_states(fo, fq, starts, np.zeros(n, dtype=np.int64), entry)
+    is_start = (entered == OUTSIDE) & (starts == 1)
+    keep = is_start | (entered == INSIDE)
+    record_no = base + before + is_start.astype(np.int64)
+    idx = pa.array(np.flatnonzero(keep))
+    return pa.table(
+        {
+            "archive_id": t.column("archive_id").take(idx),
+            "member": t.column("member").take(idx),
+            "line_no": t.column("line_no").take(idx),
+            "sub": t.column("sub").take(idx),
+            "text": t.column("text").take(idx),
+            "record_no": pa.array(record_no[keep], pa.int64()),
+            "single_line": pa.array((is_start & (fo == OUTSIDE))[keep], pa.bool_()),
+        }
+    )
+
+
 def scan_lines(table: pa.Table) -> pa.Table:
     """Scan one chunk of lines for both possible entry states.
 

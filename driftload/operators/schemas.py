@@ -187,11 +187,14 @@ def parent_columns(landing: Landing) -> DataFrame:
     )
 
 
-def version_only_columns(landing: Landing, manifest: DataFrame | None = None) -> DataFrame:
+def version_only_columns(
+    landing: Landing, manifest: DataFrame | None = None, columns: DataFrame | None = None
+) -> DataFrame:
     """Schema drift: for each load, the mapped sidecar columns its parent lacks."""
     manifest = ingest_manifest(landing) if manifest is None else manifest
     spec = F.broadcast(parent_columns_spec(landing).select("table_name", "column_name"))
-    cols = type_map_join(landing).filter(F.col("target_type") != "binary")
+    columns = type_map_join(landing) if columns is None else columns
+    cols = columns.filter(F.col("target_type") != "binary")
     return (
         manifest.select("archive_id", "member", "table_name", "src_version")
         .join(cols, ["archive_id", "member"])
@@ -200,7 +203,9 @@ def version_only_columns(landing: Landing, manifest: DataFrame | None = None) ->
     )
 
 
-def resolved_version_schema(landing: Landing, manifest: DataFrame | None = None) -> DataFrame:
+def resolved_version_schema(
+    landing: Landing, manifest: DataFrame | None = None, columns: DataFrame | None = None
+) -> DataFrame:
     """Each load's own column list: parent columns first, then its own extras.
 
     Parent columns keep the parent's order and types whatever the sidecar says;
@@ -208,8 +213,9 @@ def resolved_version_schema(landing: Landing, manifest: DataFrame | None = None)
     whose sidecar declares nothing readable have no schema.
     """
     manifest = ingest_manifest(landing) if manifest is None else manifest
+    columns = type_map_join(landing) if columns is None else columns
     spec = parent_columns_spec(landing)
-    declared = sidecar_scan(landing).select("archive_id", "member").distinct()
+    declared = columns.select("archive_id", "member").distinct()
     loads = manifest.join(declared, ["archive_id", "member"], "left_semi").select(
         "archive_id", "member", "table_name"
     )
@@ -219,7 +225,7 @@ def resolved_version_schema(landing: Landing, manifest: DataFrame | None = None)
     )
     order = Window.partitionBy("archive_id", "member").orderBy("pos", "column_name")
     extras = (
-        version_only_columns(landing, manifest)
+        version_only_columns(landing, manifest, columns)
         .join(F.broadcast(width), "table_name", "left")
         .select(
             "archive_id",
@@ -232,7 +238,9 @@ def resolved_version_schema(landing: Landing, manifest: DataFrame | None = None)
     return inherited.unionByName(extras).withColumn("known", is_known_type(F.col("spark_type")))
 
 
-def version_table_create(landing: Landing, manifest: DataFrame | None = None) -> DataFrame:
+def version_table_create(
+    landing: Landing, manifest: DataFrame | None = None, resolved: DataFrame | None = None
+) -> DataFrame:
     """The full schema of every version table, fixed by its first usable load.
 
     A load is usable when its sidecar declares at least one column and every
@@ -240,7 +248,7 @@ def version_table_create(landing: Landing, manifest: DataFrame | None = None) ->
     table. Version tables without a usable load get no schema.
     """
     manifest = ingest_manifest(landing) if manifest is None else manifest
-    resolved = resolved_version_schema(landing, manifest)
+    resolved = resolved_version_schema(landing, manifest) if resolved is None else resolved
     usable = resolved.groupBy("archive_id", "member").agg(F.bool_and("known").alias("usable")).filter("usable")
     defining = (
         manifest.join(usable, ["archive_id", "member"], "left_semi")

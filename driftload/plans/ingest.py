@@ -18,6 +18,7 @@ uninterrupted run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -151,10 +152,15 @@ def registered_versions(spark: SparkSession, wh: W.Warehouse, generation: str) -
     return {t.table_name: (t.parent_name, t.src_version, cols.get(t.table_name, [])) for t in tables}
 
 
-def version_rows(staged: DataFrame, outcomes: DataFrame, version_table: str, columns: list[tuple[str, str]], slots: DataFrame) -> DataFrame:
-    """Typed rows of one version table from the staged records of its successful loads."""
+def version_rows(
+    staged: DataFrame, outcomes: DataFrame, version_table: str, columns: list[tuple[str, str]], slots: DataFrame
+) -> DataFrame:
+    """Typed rows of one version table from the staged records of its successful loads.
+
+    `slots` (one row per load) must already be marked for broadcast when bounded.
+    """
     ok = outcomes.filter(F.col("succeeded") & (F.col("version_table") == version_table)).select("archive_id", "member")
-    loads = bounded_broadcast(slots.join(ok, ["archive_id", "member"], "left_semi"))
+    loads = slots.join(ok, ["archive_id", "member"], "left_semi")
     records = staged.filter(F.col("version_table") == version_table).join(loads, ["archive_id", "member"])
     projected = [
         convert_text(
@@ -182,6 +188,13 @@ def _pick_run(spark, wh, mode, signature):
     return W.new_run_key(), None, False, False
 
 
+def _write_batch(staged, outcomes, slots, wh, generation, run_key, target, schema):
+    parent, src_version, cols = schema
+    rows = version_rows(staged, outcomes, target.version_table, cols, slots)
+    path = f"{wh.version_location(generation, parent, src_version)}/load_batch={run_key}"
+    rows.write.mode("overwrite").parquet(path)
+
+
 def load_pass(
     spark: SparkSession,
     landing: Landing,
@@ -194,7 +207,15 @@ def load_pass(
     signature: str,
     options: IngestOptions,
 ) -> bool:
-    """Stage, decide and commit every load of `plan`. Returns True when finished."""
+    """Stage, decide and commit every load of `plan`. Returns True when finished.
+
+    Version tables are committed in groups (all of them at once unless
+    ``options.max_batches`` bounds a call): the group's batches are written
+    concurrently, then its audit rows, then its batch records, and only then are
+    the batches registered as visible partitions. Every write of a group
+    overwrites exactly its own folders, so repeating an interrupted group is
+    harmless.
+    """
     staging = wh.staging(run_key)
     if not staged_before:
         plan.checked_records.write.mode("overwrite").partitionBy("version_table").parquet(staging)
@@ -208,54 +229,62 @@ def load_pass(
     schemas = {}
     for r in plan.version_schema_rows:
         schemas.setdefault(r.version_table, (r.table_name, r.src_version, []))[2].append((r.column_name, r.spark_type))
-    targets = plan.manifest.select("version_table", "table_name", "src_version").distinct().orderBy("version_table").collect()
-    slots = plan.load_meta.select("archive_id", "member", "column_slots")
-    audit = load_audit_columns(outcomes).join(
-        outcomes.select("archive_id", "member", "version_table", "reason"), ["archive_id", "member"]
-    )
-    done = 0
-    for t in targets:
-        vt = t.version_table
-        if vt in committed:
-            continue
-        if options.max_batches is not None and done >= options.max_batches:
-            return False
-        batch = None
-        if vt in schemas:
-            parent, src_version, cols = schemas[vt]
-            rows = version_rows(staged, outcomes, vt, cols, slots)
-            path = f"{wh.version_location(generation, parent, src_version)}/load_batch={run_key}"
-            rows.write.mode("overwrite").parquet(path)
-            batch = run_key
-        (
-            audit.filter(F.col("version_table") == vt)
-            .select(
-                F.lit(run_key).alias("run_key"),
-                F.lit(generation).alias("generation"),
-                "version_table",
-                "archive_id",
-                "member",
-                "data_member",
-                "table_name",
-                "src_version",
-                "records",
-                "bad_records",
-                "rows_loaded",
-                "status",
-                "error",
-                "reason",
-            )
-            .coalesce(1)
-            .write.mode("overwrite")
-            .parquet(f"{wh.registry('audit')}/run={run_key}/vt={vt}")
+    targets = [
+        t
+        for t in plan.manifest.select("version_table", "table_name", "src_version").distinct().orderBy("version_table").collect()
+        if t.version_table not in committed
+    ]
+    group = targets if options.max_batches is None else targets[: options.max_batches]
+    slots = plan.small(plan.load_meta.select("archive_id", "member", "column_slots"))
+    with_data = [t for t in group if t.version_table in schemas]
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(with_data)))) as pool:
+        for f in [
+            pool.submit(_write_batch, staged, outcomes, slots, wh, generation, run_key, t, schemas[t.version_table])
+            for t in with_data
+        ]:
+            f.result()
+    names = [t.version_table for t in group]
+    audit = (
+        load_audit_columns(outcomes)
+        .join(outcomes.select("archive_id", "member", "version_table", "reason"), ["archive_id", "member"])
+        .filter(F.col("version_table").isin(names))
+        .select(
+            F.lit(run_key).alias("run_key"),
+            F.lit(generation).alias("generation"),
+            "version_table",
+            "archive_id",
+            "member",
+            "data_member",
+            "table_name",
+            "src_version",
+            "records",
+            "bad_records",
+            "rows_loaded",
+            "status",
+            "error",
+            "reason",
         )
-        if batch is not None:
-            W.register_batch(spark, wh, t.table_name, t.src_version, vt, batch)
-        spark.createDataFrame(
-            [(run_key, generation, t.table_name, t.src_version, vt, batch)], W.BATCHES_SCHEMA
-        ).coalesce(1).write.mode("overwrite").parquet(f"{wh.registry('batches')}/run={run_key}/vt={vt}")
-        done += 1
-    return True
+    )
+    _overwrite_parts(audit.repartition(1), wh.registry("audit"))
+    batches = [
+        (run_key, generation, t.table_name, t.src_version, t.version_table, run_key if t.version_table in schemas else None)
+        for t in group
+    ]
+    if batches:
+        _overwrite_parts(spark.createDataFrame(batches, W.BATCHES_SCHEMA).repartition(1), wh.registry("batches"))
+    for t in with_data:
+        W.register_batch(spark, wh, t.table_name, t.src_version, t.version_table, run_key)
+    return len(group) == len(targets)
+
+
+def _overwrite_parts(df: DataFrame, path: str):
+    """Write registry rows, replacing only the (run, version table) folders they cover."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_key", "version_table")
+        .parquet(path)
+    )
 
 
 def read_audit(spark: SparkSession, wh: W.Warehouse, generation: str | None = None) -> DataFrame:

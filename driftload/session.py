@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,17 +45,28 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     `df` should be materialised (checkpointed) metadata, so counting it is cheap.
     Beyond the bound the join is left to a shuffle, with adaptive skew handling.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows = getattr(df, "known_rows", None)
+    if rows is None:
+        rows = df.count()
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small derived table by checkpointing it.
+    """Compute a small derived table once and cut its lineage.
 
-    The checkpoint lands in the cluster's shared checkpoint folder, so losing an
-    executor never forces the table to be recomputed from the raw listings.
+    Metadata tables (one row per load, member or column) feed many later plans.
+    They are checkpointed into the cluster's shared checkpoint folder, so later
+    plans start from a small relation instead of re-deriving (and re-planning)
+    the whole chain, and losing an executor never forces a recomputation. The
+    table is persisted while the checkpoint is written so it is computed once.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kept.count()
+    cut = kept.checkpoint(eager=True)
+    kept.unpersist()
+    cut.known_rows = rows
+    return cut
 
 
 def checkpoint_root(spark: SparkSession) -> str:
