@@ -19,7 +19,7 @@ from driftload.operators import archives as arc
 from driftload.operators import catalog as cat
 from driftload.operators import parse
 from driftload.operators import schemas as sch
-from driftload.operators.loads import LoadPlan
+from driftload.operators.loads import CHECKED_SCHEMA, LoadPlan
 from driftload.plans import analytics as A
 from driftload.plans import history as H
 from driftload.plans import ingest as I
@@ -261,7 +261,7 @@ def header_mismatch_report(spark, landing_dir):
 def _staged(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
     """Staged records of the current generation's latest recreate or create run."""
     states = [s for s in W.run_states(spark, wh) if s.mode in ("recreate", "create") and s.staged]
-    return spark.read.parquet(wh.staging(states[-1].run_key))
+    return spark.read.schema(CHECKED_SCHEMA).parquet(wh.staging(states[-1].run_key))
 
 
 def typed_cast(spark, landing_dir):

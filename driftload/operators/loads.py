@@ -21,6 +21,12 @@ from driftload.functions.types import is_valid_text
 from driftload.operators import parse, schemas
 from driftload.sources.landing import Landing
 
+# Columns of checked (and staged) records; staging is partitioned by version_table.
+CHECKED_SCHEMA = (
+    "archive_id bigint, member string, data_member string, record_no bigint, fields array<string>, "
+    "count_ok boolean, value_ok boolean, bad_slots array<int>, version_table string"
+)
+
 FAILURE_ORDER = ("schema", "no_data_file", "header", "parse", "field_count", "bad_value")
 
 LOAD_KEYS = ["archive_id", "member"]
@@ -42,6 +48,7 @@ class LoadPlan:
         manifest: DataFrame | None = None,
         version_schema: DataFrame | None = None,
         materialised: bool = True,
+        by_landing: bool = False,
     ):
         self.landing = landing
         self.fmt = fmt
@@ -49,6 +56,7 @@ class LoadPlan:
         self._manifest = manifest
         self._version_schema = version_schema
         self.materialised = materialised
+        self.by_landing = by_landing
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Checkpoint a small metadata table that several plans reuse."""
@@ -74,7 +82,9 @@ class LoadPlan:
     def version_schema(self) -> DataFrame:
         if self._version_schema is not None:
             return self._version_schema
-        return self._keep(schemas.version_table_create(self.landing, self.manifest, self.resolved))
+        return self._keep(
+            schemas.version_table_create(self.landing, self.manifest, self.resolved, self.by_landing)
+        )
 
     @cached_property
     def version_schema_rows(self) -> list:

@@ -239,7 +239,10 @@ def resolved_version_schema(
 
 
 def version_table_create(
-    landing: Landing, manifest: DataFrame | None = None, resolved: DataFrame | None = None
+    landing: Landing,
+    manifest: DataFrame | None = None,
+    resolved: DataFrame | None = None,
+    by_landing: bool = False,
 ) -> DataFrame:
     """The full schema of every version table, fixed by its first usable load.
 
@@ -250,10 +253,16 @@ def version_table_create(
     manifest = ingest_manifest(landing) if manifest is None else manifest
     resolved = resolved_version_schema(landing, manifest) if resolved is None else resolved
     usable = resolved.groupBy("archive_id", "member").agg(F.bool_and("known").alias("usable")).filter("usable")
+    candidates = manifest.join(usable, ["archive_id", "member"], "left_semi")
+    if by_landing:
+        landed = arc.distinct_archives(landing).select("archive_id", "landed_at")
+        candidates = candidates.join(landed, "archive_id", "left")
+        order = F.struct("landed_at", "path", "member")
+    else:
+        order = F.struct("path", "member")
     defining = (
-        manifest.join(usable, ["archive_id", "member"], "left_semi")
-        .groupBy("version_table", "table_name", "src_version")
-        .agg(F.min_by(F.struct("archive_id", "member"), F.struct("path", "member")).alias("d"))
+        candidates.groupBy("version_table", "table_name", "src_version")
+        .agg(F.min_by(F.struct("archive_id", "member"), order).alias("d"))
         .select("version_table", "table_name", "src_version", "d.archive_id", "d.member")
     )
     return defining.join(resolved, ["archive_id", "member"]).select(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from driftload.functions.text import DumpFormat
 from driftload.functions.types import convert_text
 from driftload.operators import catalog, parse
-from driftload.operators.loads import LoadPlan, load_audit_columns
+from driftload.operators.loads import CHECKED_SCHEMA, LoadPlan, load_audit_columns
 from driftload.plans import warehouse as W
 from driftload.session import bounded_broadcast, materialise
 from driftload.sources.landing import Landing
@@ -220,7 +220,7 @@ def load_pass(
     if not staged_before:
         plan.checked_records.write.mode("overwrite").partitionBy("version_table").parquet(staging)
         W.record_run_event(spark, wh, run_key, mode, signature, generation, "staged")
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(CHECKED_SCHEMA).parquet(staging)
     outcomes = materialise(plan.outcomes(staged))
     committed = {
         r.version_table
@@ -410,3 +410,55 @@ def retry_failed_loads(
     for t in spark.catalog.listTables(wh.database):
         spark.catalog.refreshTable(f"{wh.database}.{t.name}")
     return ingest_summary(spark, wh)
+
+
+def ingest_archives(
+    spark: SparkSession,
+    landing: Landing,
+    wh: W.Warehouse,
+    run_key: str,
+    options: IngestOptions = IngestOptions(),
+) -> None:
+    """Append the loads of the archives in `landing` under a caller-chosen run key.
+
+    Used for incremental ingestion: parents and version tables are created when
+    missing, registered version tables keep their columns, and new ones are
+    fixed by their first usable load in landing order. Calling again with the
+    same run key and input repeats nothing that was already committed.
+    """
+    W.ensure_database(spark, wh)
+    generation = W.current_generation(spark, wh) or run_key
+    states = {s.run_key: s for s in W.run_states(spark, wh)}
+    state = states.get(run_key)
+    if state is not None and state.completed:
+        return
+    W.attach(spark, wh)
+    base = LoadPlan(landing, options.fmt, options.layout, by_landing=True)
+    fixed = registered_versions(spark, wh, generation)
+    plan = base
+    if fixed:
+        plan = LoadPlan(
+            landing,
+            options.fmt,
+            options.layout,
+            manifest=base.manifest,
+            version_schema=_merged_schema(spark, base, fixed),
+            by_landing=True,
+        )
+    if state is None:
+        W.record_run_event(spark, wh, run_key, "append", "", generation, "started")
+    specs = parent_specs_by_table(landing)
+    for parent, cols in specs.items():
+        W.create_parent(spark, wh, generation, parent, cols)
+    versions = dict(fixed)
+    for r in plan.version_schema_rows:
+        if r.version_table not in fixed:
+            versions.setdefault(r.version_table, (r.table_name, r.src_version, []))[2].append((r.column_name, r.spark_type))
+    for vt, (parent, src_version, cols) in versions.items():
+        W.create_version_table(spark, wh, generation, parent, src_version, vt, cols)
+    _write_registry(spark, wh, generation, specs, versions)
+    staged = bool(state is not None and state.staged)
+    load_pass(spark, landing, wh, plan, run_key, generation, staged, "append", "", options)
+    W.record_run_event(spark, wh, run_key, "append", "", generation, "completed")
+    for t in spark.catalog.listTables(wh.database):
+        spark.catalog.refreshTable(f"{wh.database}.{t.name}")
