@@ -525,3 +525,18 @@ def assignments_upsert(spark, landing_dir):
     """The persisted current-assignments table."""
     landing, wh = ingested(spark, landing_dir)
     return H.assignments_upsert(spark, wh, landing)
+
+
+def user_identity_clusters(spark, landing_dir):
+    """Accounts of different instances grouped into people by shared email or name and hire date."""
+    from driftload.plans import identity
+    from driftload.plans.tables import parent_rows
+
+    _, wh = ingested(spark, landing_dir)
+    users = parent_rows(
+        spark,
+        wh,
+        "users",
+        {"instancecode": "string", "user_id": "string", "email": "string", "full_name": "string", "hire_date": "date"},
+    )
+    return identity.user_identity_clusters(users)
