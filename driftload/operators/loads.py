@@ -10,6 +10,7 @@ schemas (a few hundred rows at most) are collected, to build the per-type checks
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +59,25 @@ class LoadPlan:
         self.materialised = materialised
         self.by_landing = by_landing
 
+    def prepare(self) -> "LoadPlan":
+        """Compute the shared metadata, running independent pieces concurrently.
+
+        Each piece is a handful of small Spark jobs; submitting independent ones
+        from separate threads lets the scheduler overlap them instead of leaving
+        most cores idle between tiny stages.
+        """
+
+        def run(*names):
+            with ThreadPoolExecutor(max_workers=len(names)) as pool:
+                for f in [pool.submit(getattr, self, n) for n in names]:
+                    f.result()
+
+        run("manifest", "sidecar_columns", "member_headers")
+        run("resolved", "manifest_rows")
+        run("version_schema", "parsed")
+        run("version_schema_rows", "load_meta")
+        return self
+
     def _keep(self, df: DataFrame) -> DataFrame:
         """Checkpoint a small metadata table that several plans reuse."""
         return materialise(df) if self.materialised else df

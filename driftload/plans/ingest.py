@@ -331,7 +331,7 @@ def ingest_dumps(
     if action == "purge":
         parent_refresh(spark, landing, wh, "purge")
         return None
-    plan = LoadPlan(landing, options.fmt, options.layout)
+    plan = LoadPlan(landing, options.fmt, options.layout).prepare()
     signature = input_signature(landing, plan.manifest)
     W.ensure_database(spark, wh)
     run_key, generation, resumed, staged = _pick_run(spark, wh, action, signature)
@@ -348,7 +348,9 @@ def ingest_dumps(
         W.record_run_event(spark, wh, run_key, action, signature, generation, "started")
     fixed = registered_versions(spark, wh, generation) if action == "create" or resumed else {}
     if fixed:
-        plan = LoadPlan(landing, options.fmt, options.layout, manifest=plan.manifest, version_schema=_merged_schema(spark, plan, fixed))
+        plan = LoadPlan(
+            landing, options.fmt, options.layout, manifest=plan.manifest, version_schema=_merged_schema(spark, plan, fixed)
+        ).prepare()
     for parent, cols in specs.items():
         W.create_parent(spark, wh, generation, parent, cols)
     versions = dict(fixed)
