@@ -51,11 +51,14 @@ def ingested(spark: SparkSession, landing_dir: str) -> tuple[Landing, W.Warehous
     key = (id(spark), wh.root)
     if key in _READY and spark.catalog.databaseExists(wh.database):
         return landing, wh
-    plan = LoadPlan(landing)
-    signature = I.input_signature(landing, plan.manifest)
     states = W.run_states(spark, wh)
-    done = [s for s in states if s.mode == "recreate" and s.signature == signature and s.completed]
-    if done and states and done[-1].generation == states[-1].generation:
+    done = [s for s in states if s.mode == "recreate" and s.completed]
+    reusable = False
+    if done and done[-1].generation == states[-1].generation:
+        # Only an earlier complete run needs the input fingerprint to be compared.
+        signature = I.input_signature(landing, LoadPlan(landing).manifest)
+        reusable = done[-1].signature == signature
+    if reusable:
         W.attach(spark, wh)
     else:
         I.ingest_dumps(spark, landing, wh)
