@@ -52,6 +52,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: str) -> str:
+    """A string literal for Spark SQL (values come from file names, so escape them)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A warehouse folder and the catalog database its tables are registered in."""
@@ -128,7 +133,7 @@ def create_parent(spark: SparkSession, wh: Warehouse, generation: str, parent: s
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {wh.qualified(parent)} ({cols}, {lineage}, src_version STRING, load_batch STRING) "
         f"USING parquet PARTITIONED BY (src_version, load_batch) "
-        f"LOCATION '{wh.parent_location(generation, parent)}'"
+        f"LOCATION {literal(wh.parent_location(generation, parent))}"
     )
 
 
@@ -141,7 +146,7 @@ def create_version_table(
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {wh.qualified(table)} ({cols}, {lineage}, load_batch STRING) "
         f"USING parquet PARTITIONED BY (load_batch) "
-        f"LOCATION '{wh.version_location(generation, parent, src_version)}'"
+        f"LOCATION {literal(wh.version_location(generation, parent, src_version))}"
     )
 
 
@@ -149,9 +154,9 @@ def register_batch(spark: SparkSession, wh: Warehouse, parent: str, src_version:
     """Make a written batch visible through its parent and its version table."""
     spark.sql(
         f"ALTER TABLE {wh.qualified(parent)} ADD IF NOT EXISTS "
-        f"PARTITION (src_version='{src_version}', load_batch='{load_batch}')"
+        f"PARTITION (src_version={literal(src_version)}, load_batch={literal(load_batch)})"
     )
-    spark.sql(f"ALTER TABLE {wh.qualified(table)} ADD IF NOT EXISTS PARTITION (load_batch='{load_batch}')")
+    spark.sql(f"ALTER TABLE {wh.qualified(table)} ADD IF NOT EXISTS PARTITION (load_batch={literal(load_batch)})")
 
 
 def current_generation(spark: SparkSession, wh: Warehouse) -> str | None:
