@@ -37,6 +37,7 @@ def _landing(spark: SparkSession, landing_dir: str) -> Landing:
 
 def warehouse_for(spark: SparkSession, landing_dir: str, kind: str = "warehouse") -> W.Warehouse:
     """The warehouse a landing folder is ingested into by these jobs."""
+    kind = f"{kind}-layout{W.LAYOUT_VERSION}"
     digest = hashlib.sha1(f"{kind}:{os.path.abspath(landing_dir)}".encode()).hexdigest()[:12]
     return W.Warehouse(derived_folder(spark, kind, landing_dir), f"dl_{digest}")
 

@@ -301,9 +301,14 @@ def current_audit(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
     return audit.join(latest, ["archive_id", "member", "version_table", "run_key"])
 
 
-def ingest_summary(spark: SparkSession, wh: W.Warehouse, run_key: str | None = None) -> DataFrame:
+def ingest_summary(
+    spark: SparkSession, wh: W.Warehouse, run_key: str | None = None, generation: str | None = None
+) -> DataFrame:
     """Per version table: loads, failed loads and rows loaded (one run or the latest state)."""
-    audit = read_audit(spark, wh).filter(F.col("run_key") == run_key) if run_key else current_audit(spark, wh)
+    if run_key:
+        audit = read_audit(spark, wh, generation).filter(F.col("run_key") == run_key)
+    else:
+        audit = current_audit(spark, wh)
     return audit.groupBy("version_table", "table_name", "src_version").agg(
         F.count(F.lit(1)).alias("loads"),
         F.count_if(F.col("status") == "failed").alias("failed_loads"),
@@ -366,7 +371,7 @@ def ingest_dumps(
     W.record_run_event(spark, wh, run_key, action, signature, generation, "completed")
     for t in spark.catalog.listTables(wh.database):
         spark.catalog.refreshTable(f"{wh.database}.{t.name}")
-    return ingest_summary(spark, wh, run_key)
+    return ingest_summary(spark, wh, run_key, generation)
 
 
 def _merged_schema(spark: SparkSession, plan: LoadPlan, fixed: dict) -> DataFrame:

@@ -35,6 +35,9 @@ from driftload.functions.types import storage_type
 
 SAFE_IDENTIFIER = r"^[a-z_][a-z0-9_]{0,62}$"
 
+# Version of the folder layout below; folders written by another layout are not reused.
+LAYOUT_VERSION = 2
+
 # Lineage columns stored with every loaded row.
 LINEAGE_COLUMNS = (("src_archive_id", "bigint"), ("src_member", "string"), ("src_record_no", "bigint"))
 
