@@ -75,6 +75,14 @@ def test_history_matches_hand_computation(spark, data_dir):
         for r in H.users_current_upsert(spark, wh, landing).collect()
     }
     assert got_current == current
+    latest = {
+        (instance, u): (*v, seq[-1][0]) for instance, seq in snaps.items() for u, v in seq[-1][2].items()
+    }
+    got_latest = {
+        (r.instance, r.user_id): (r.email, r.full_name, r.is_active, r.archive_id)
+        for r in A.latest_snapshot_users(spark, wh, landing).collect()
+    }
+    assert got_latest == latest
     got_history = {
         (r.instance, r.user_id, r.valid_from, r.valid_to, r.email, r.full_name, r.is_active)
         for r in H.users_history_scd2(spark, wh, landing).collect()
