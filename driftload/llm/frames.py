@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Rows up to which a saved table of narrow rows (a few numbers each) is broadcast.
 # Larger ones are joined by a shuffle, with the same result.
@@ -51,7 +52,7 @@ def small_or_shuffled(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame
     return F.broadcast(table) if table.count() <= rows else table
 
 
-def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
     """Apply `step` to every Arrow batch of a table, inside the executors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
