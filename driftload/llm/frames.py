@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,17 @@ from pyspark.sql.types import StructType
 # Rows up to which a saved table of narrow rows (a few numbers each) is broadcast.
 # Larger ones are joined by a shuffle, with the same result.
 BROADCAST_ROWS = 1_000_000
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application: tasks import it there."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        _shipped.add(context.applicationId)
+        package = Path(__file__).parents[1]
+        archive = f"{tempfile.mkdtemp(prefix='driftload-package-')}/{package.name}"
+        context.addPyFile(shutil.make_archive(archive, "zip", package.parent, package.name))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """The path of a folder under the shared one that no other run uses."""
+    ship_package(spark)
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
@@ -60,4 +74,5 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[pa.Reco
             if batch.num_rows:
                 yield from step(batch)
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)

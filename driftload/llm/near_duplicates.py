@@ -7,8 +7,9 @@
    bucket. Within a bucket each is paired with the smallest one, not with all.
 4. Pairs that the signatures don't rule out are confirmed on the full sets.
 5. Buckets whose members did not all become one component are looked at again: the
-   members outside the main component are paired with all members they are not yet
-   connected to. So no link is lost, and a bucket of near copies stays linear.
+   full sets of members outside the largest component are compared with those of all
+   members they are not yet connected to. So no link is lost, and a bucket of near
+   copies that are one component costs nothing more.
 6. Components of the confirmed links are found by alternating star steps.
 
 A pair at the threshold of 0.75 misses all 40 bands with a chance of 2 in 100,000,
@@ -34,6 +35,8 @@ BANDS, BAND_ROWS = 40, 5
 # Signatures hold one byte of each minimum. A pair of similarity 0.75 is estimated
 # below 0.58 with a chance under 1 in 10 million.
 LEAST_ESTIMATE = 0.58
+_NO_LINKS = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+GROUP = 1000  # members of a crowded bucket on each side of one comparison
 
 _random = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _random.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,6 +108,11 @@ def _sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _similar(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether signatures allow a similarity at the threshold; one byte in 256 agrees by chance."""
+    return ((x == y).mean(axis=-1) - 1 / 256) / (1 - 1 / 256) >= LEAST_ESTIMATE
+
+
 def _estimated(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Drop pairs whose signatures differ too much for a similarity at the threshold."""
 
@@ -113,19 +121,70 @@ def _estimated(pairs: DataFrame, members: DataFrame) -> DataFrame:
             np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(batch.num_rows, -1)
             for c in ("x", "y")
         )
-        agree = ((x == y).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
-        yield batch.select(["a", "b"]).filter(pa.array(agree >= LEAST_ESTIMATE))
+        yield batch.select(["a", "b"]).filter(pa.array(_similar(x, y)))
 
     sketches = members.select("doc_id", "sketch")
     joined = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
     return map_batches(joined.select("a", "b", "x", "y"), keep, "a long, b long")
 
 
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Full shingle sets of the documents in `ids` (doc_id, distinct), built from their texts."""
+    texts = docs.join(small_or_shuffled(saved(ids, "paired")), "doc_id", "left_semi")
+    return saved(map_batches(texts, _sets, "id long, shingles array<long>"), "sets")
+
+
+def _reach(table: pa.Table) -> pa.Table:
+    """Exact links from the outer members of a group to its other components, one for each component."""
+    outer = table["outer"].to_numpy()
+    ids, roots = table["doc_id"].to_numpy(), table["root"].to_numpy()
+    shingles = table["shingles"].combine_chunks()
+    sizes = shingles.value_lengths().to_numpy()
+    _, codes = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+    bounds = np.append(0, np.cumsum(sizes))
+    marked = np.zeros(len(codes), dtype=bool)
+    inner = np.flatnonzero(~outer)
+    first_inner = bounds[inner[0]]  # inner members come last
+    links: list[tuple[int, int]] = []
+    for i in np.flatnonzero(outer):
+        mine = codes[bounds[i] : bounds[i + 1]]
+        marked[mine] = True
+        shared = np.add.reduceat(marked[codes[first_inner:]], bounds[inner] - first_inner, dtype=np.int64)
+        marked[mine] = False
+        linked = inner[(100 * shared >= PERCENT * (sizes[i] + sizes[inner] - shared)) & (roots[inner] != roots[i])]
+        _, one = np.unique(roots[linked], return_index=True)
+        links += [(ids[i], x) for x in ids[linked[one]]]
+    return pa.table({"a": [x for x, _ in links], "b": [x for _, x in links]}, _NO_LINKS.schema)
+
+
+def _unconnected(docs: DataFrame, rooted: DataFrame) -> DataFrame:
+    """Links within buckets between what are different components so far.
+
+    Members outside a bucket's largest component meet all its members, in groups of
+    bounded size that return a link for each component reached, not all pairs.
+    """
+    sizes = rooted.groupBy("band", "root").count().groupBy("band")
+    sizes = sizes.agg(F.sum("count").alias("n"), F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
+    split = small_or_shuffled(saved(sizes.where("roots > 1").select("band", "n", "main"), "split"))
+    rows = saved(rooted.join(split, "band"), "divided")
+    sets = _sets_of(docs, rows.select("doc_id").distinct()).dropDuplicates(["id"])
+    parts = F.ceil(F.col("n") / GROUP).cast("int")
+    rows = rows.withColumns({"part": F.pmod(F.xxhash64("doc_id"), parts).cast("int"), "parts": parts})
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    outer = rows.where("root != main").select("band", F.col("part").alias("x"), every.alias("y"), F.lit(True).alias("outer"), "doc_id", "root")
+    inner = rows.select("band", every.alias("x"), F.col("part").alias("y"), F.lit(False).alias("outer"), "doc_id", "root")
+    met = outer.union(inner).join(sets.withColumnRenamed("id", "doc_id"), "doc_id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        both = len(set(table["outer"].to_pylist())) == 2
+        return _reach(table.sort_by([("outer", "descending")])) if both else _NO_LINKS
+
+    return met.groupBy("band", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Pairs whose full shingle sets are similar enough. Sets are built only for documents in pairs."""
-    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
-    texts = docs.join(small_or_shuffled(ids), "doc_id", "left_semi")
-    sets = saved(map_batches(texts, _sets, "id long, shingles array<long>"), "sets")
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select("a", "b")
@@ -173,26 +232,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = saved(_confirmed(docs, saved(_estimated(pairs, members), "pairs")), "confirmed")
     found = components(links)
 
-    root = lambda ids, name: F.coalesce(F.col(f"{ids}.component_id"), F.col(name))
-    rooted = saved(
-        held.join(found.alias("own"), F.col("doc_id") == F.col("own.id"), "left")
-        .join(found.alias("top"), F.col("least") == F.col("top.id"), "left")
-        .select("band", "doc_id", root("own", "doc_id").alias("root"), root("top", "least").alias("main")),
-        "rooted",
-    )
-    apart = rooted.where("root != main").select("band", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
-    rest = saved(
-        rooted.join(apart, "band")
-        .where("root != other_root")
-        .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti"),
-        "rest",
-    )
-    if not rest.isEmpty():
-        more = saved(_estimated(rest, members), "pairs")
-        if not more.isEmpty():
-            links = links.union(_confirmed(docs, more))
+    rooted = held.join(found, F.col("doc_id") == F.col("id"), "left")
+    rooted = saved(rooted.select("band", "doc_id", F.coalesce("component_id", "doc_id").alias("root")), "rooted")
+    links = links.union(saved(_unconnected(docs, rooted), "reached"))
     found = components(links.union(copies))
     return (
         signed.select("doc_id", "n_shingles")
