@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.llm.arrays import LOWER, Texts, Words, text_slices, windows_of, words_of
+from driftload.llm.arrays import Texts, Words, mix, text_slices, windows_of, words_of
 from driftload.llm.frames import map_batches, saved, small_or_shuffled
 
 WINDOW = 13
@@ -69,23 +69,22 @@ def _intervals(at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at[np.append(0, cuts)], at[np.append(cuts - 1, len(at) - 1)] + length
 
 
-def _removals(found: Iterator[tuple[int, np.ndarray]]) -> dict[str, list]:
-    out: dict[str, list] = {"id": [], "at": []}
-    for doc, at in found:
-        out["id"].append(doc)
-        out["at"].append(at.astype(np.int32).tobytes())
-    return out
+def _sent(ids: np.ndarray, places: np.ndarray, parts: int) -> dict[str, list]:
+    """Removed runs packed into one row for each part of the documents."""
+    part = (mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((places, ids, part))
+    cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+    split = lambda x: [_pack(y) for y in np.split(x[order], cuts[1:])] if len(x) else []
+    return {"part": part[order][cuts].tolist(), "ids": split(ids), "places": split(places)}
 
 
-# A row holds either packed runs of a bucket (hashes, ids, places), or the positions of
-# a document's runs that are known to be repeats (id, at).
-_RUNS = pa.schema(
-    [(x, pa.int64() if x in ("bucket", "id") else pa.binary()) for x in ("bucket", "hashes", "ids", "places", "id", "at")]
-)
-_SETTLED = pa.schema([("id", pa.int64()), ("at", pa.binary())])
+# A row holds packed runs of a bucket (hashes, ids, places), or runs that are known to be
+# repeats, for one part of the documents (part, ids, places).
+_RUNS = pa.schema([(x, pa.int64() if x in ("bucket", "part") else pa.binary()) for x in ("bucket", "hashes", "part", "ids", "places")])
+_SETTLED = pa.schema([_RUNS.field(x) for x in ("part", "ids", "places")])
 
 
-def _runs(buckets: int):
+def _runs(buckets: int, parts: int):
     """Step that emits the packed runs of each bucket, and what is settled within a slice."""
     limits = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
 
@@ -101,35 +100,25 @@ def _runs(buckets: int):
             order, repeated = _repeats(hashes, ids)
             gone = order[repeated]
             if len(gone):
-                rows = _removals(_by_document(ids[gone], places[gone]))
-                rows |= {"bucket": [i % buckets for i in rows["id"]]}
-                yield pa.RecordBatch.from_pydict(
-                    {x: rows.get(x, [None] * len(rows["id"])) for x in _RUNS.names}, schema=_RUNS
-                )
+                rows = _sent(ids[gone], places[gone], parts)
+                rows |= {"bucket": [x % buckets for x in rows["part"]], "hashes": [None] * len(rows["part"])}
+                yield pa.RecordBatch.from_pydict(rows, schema=_RUNS)
             order = order[~repeated]
             hashes, ids, places = hashes[order], ids[order], places[order]
             cuts = np.concatenate([[0], np.searchsorted(hashes, limits), [len(hashes)]])
             full = np.flatnonzero(np.diff(cuts))
             steps = np.diff(hashes, prepend=np.uint64(0))
             steps[cuts[full]] = hashes[cuts[full]]
-            parts = [slice(cuts[b], cuts[b + 1]) for b in full]
-            none = pa.nulls(len(full))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(full.astype(np.int64)),
-                    *(pa.array([_pack(x[p]) for p in parts], pa.binary()) for x in (steps, ids, places)),
-                    none.cast(pa.int64()),
-                    none.cast(pa.binary()),
-                ],
-                schema=_RUNS,
-            )
+            packed = [[_pack(x[cuts[b] : cuts[b + 1]]) for b in full] for x in (steps, ids, places)]
+            columns = {"bucket": full, "hashes": packed[0], "part": [None] * len(full), "ids": packed[1], "places": packed[2]}
+            yield pa.RecordBatch.from_pydict(columns, schema=_RUNS)
 
     return step
 
 
-def _settle(runs: pa.Table) -> pa.Table:
+def _settle(runs: pa.Table, parts: int) -> pa.Table:
     """Runs of one bucket that also start in a document with a smaller id, and those settled before."""
-    known = runs.select(_SETTLED.names).filter(runs["id"].is_valid())
+    known = runs.select(_SETTLED.names).filter(runs["part"].is_valid())
     runs = runs.filter(runs["hashes"].is_valid())
     if not len(runs):
         return known
@@ -137,9 +126,17 @@ def _settle(runs: pa.Table) -> pa.Table:
     ids, places = _unpack(runs["ids"], np.int64), _unpack(runs["places"], np.uint32)
     order, repeated = _repeats(hashes, ids)
     gone = order[repeated]
-    if not len(gone):
-        return known
-    return pa.concat_tables([known, pa.table(_removals(_by_document(ids[gone], places[gone])), _SETTLED)])
+    return pa.concat_tables([known, pa.table(_sent(ids[gone], places[gone], parts), _SETTLED)])
+
+
+def _merge(removed: pa.Table) -> pa.Table:
+    """Maximal intervals of removed words for each document of one part."""
+    found = list(_by_document(_unpack(removed["ids"], np.int64), _unpack(removed["places"], np.uint32).astype(np.int64)))
+    spans = [_intervals(at, WINDOW) for _, at in found]
+    kind = pa.list_(pa.int32())
+    return pa.table(
+        {"id": pa.array([i for i, _ in found], pa.int64()), "starts": pa.array([a for a, _ in spans], kind), "ends": pa.array([b for _, b in spans], kind)}
+    )
 
 
 def repeated_words(documents: DataFrame) -> DataFrame:
@@ -147,19 +144,11 @@ def repeated_words(documents: DataFrame) -> DataFrame:
     docs = documents.select("doc_id", "text").where("doc_id is not null")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = math.ceil(total / BUCKET_BYTES) or 1
-    runs = map_batches(docs, _runs(buckets), "bucket long, hashes binary, ids binary, places binary, id long, at binary")
-    settled = runs.groupBy("bucket").applyInArrow(_settle, "id long, at binary")
-
-    def merge(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        spans = [_intervals(np.unique(np.frombuffer(b"".join(x), np.int32)), WINDOW) for x in batch.column("at").to_pylist()]
-        kind = pa.list_(pa.int32())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array([a for a, _ in spans], kind), pa.array([b for _, b in spans], kind)],
-            names=["id", "starts", "ends"],
-        )
-
-    places = settled.groupBy("id").agg(F.collect_list("at").alias("at"))
-    return saved(map_batches(places, merge, "id long, starts array<int>, ends array<int>"), "intervals")
+    parts = buckets // 2 + 1
+    runs = map_batches(docs, _runs(buckets, parts), "bucket long, hashes binary, part long, ids binary, places binary")
+    settled = runs.groupBy("bucket").applyInArrow(lambda table: _settle(table, parts), "part long, ids binary, places binary")
+    merged = settled.groupBy("part").applyInArrow(_merge, "id long, starts array<int>, ends array<int>")
+    return saved(merged, "intervals")
 
 
 def _removed(texts: Texts, words: Words, starts: pa.Array, ends: pa.Array) -> np.ndarray:
