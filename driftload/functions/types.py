@@ -42,10 +42,10 @@ INTEGER_RANGES = {
 }
 
 INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"
-FLOAT_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-DATE_TEXT = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2} *$"
-TIMESTAMP_TEXT = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)? *$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
 
 
 def is_known_type(type_name: Column) -> Column:
@@ -97,6 +97,7 @@ def is_valid_text(value: Column, type_name: str) -> Column:
     or with an exponent; dates real ``YYYY-MM-DD``; time stamps a real date with
     an optional ``HH:MM:SS`` and up to six fraction digits; strings always, but
     length-limited char types at most their length. '' is only a valid string.
+    Only integers may have spaces around.
     """
     stored = storage_type(type_name)
     if type_name in INTEGER_RANGES:
@@ -104,7 +105,7 @@ def is_valid_text(value: Column, type_name: str) -> Column:
         number = (F.trim(value)).try_cast("decimal(38,0)")
         return value.rlike(INTEGER_TEXT) & number.between(lo, hi)
     if type_name == "boolean":
-        return F.lower(F.trim(value)).isin(*BOOLEAN_TRUE, *BOOLEAN_FALSE)
+        return F.lower(value).isin(*BOOLEAN_TRUE, *BOOLEAN_FALSE)
     if stored.startswith("decimal"):
         return value.rlike(DECIMAL_TEXT) & (F.trim(value)).try_cast(stored).isNotNull()
     if type_name in ("float", "double"):

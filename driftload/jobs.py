@@ -45,17 +45,31 @@ def warehouse_for(spark: SparkSession, landing_dir: str, kind: str = "warehouse"
 _READY: set = set()
 
 
-def ingested(spark: SparkSession, landing_dir: str) -> tuple[Landing, W.Warehouse]:
-    """Ingest a landing folder (mode recreate) unless a complete run of it exists."""
+def _files(spark: SparkSession, folder: str) -> frozenset:
+    """Names, lengths and times of a folder's files: other files mean other input."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    files = []
+    while found.hasNext():
+        status = found.next()
+        files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return frozenset(files)
+
+
+def ingested(spark: SparkSession, landing_dir: str, always: bool = False) -> tuple[Landing, W.Warehouse]:
+    """Ingest a landing folder (mode recreate) unless a complete run of the same contents exists.
+
+    With `always`, earlier runs don't count.
+    """
     landing = _landing(spark, landing_dir)
     wh = warehouse_for(spark, landing_dir)
-    key = (id(spark), wh.root)
-    if key in _READY and spark.catalog.databaseExists(wh.database):
+    key = (id(spark), wh.root, _files(spark, landing_dir))
+    if not always and key in _READY and spark.catalog.databaseExists(wh.database):
         return landing, wh
     states = W.run_states(spark, wh)
     done = [s for s in states if s.mode == "recreate" and s.completed]
     reusable = False
-    if done and done[-1].generation == states[-1].generation:
+    if not always and done and done[-1].generation == states[-1].generation:
         # Only an earlier complete run needs the input fingerprint to be compared.
         signature = I.input_signature(landing, LoadPlan(landing).manifest)
         reusable = done[-1].signature == signature
@@ -340,8 +354,8 @@ def duplicate_row_report(spark, landing_dir):
 # ---- the job ------------------------------------------------------------
 
 def ingest_dumps(spark, landing_dir):
-    """Run (or reuse) the whole ingestion; one row per version table."""
-    _, wh = ingested(spark, landing_dir)
+    """Run the whole ingestion anew; one row per version table."""
+    _, wh = ingested(spark, landing_dir, always=True)
     return I.ingest_summary(spark, wh)
 
 

@@ -212,7 +212,11 @@ class LoadPlan:
             ),
         )
         column_slots = F.transform(
-            cols, lambda c: F.when(F.array_position(header, c["name"]) > 0, F.array_position(header, c["name"]).cast("int"))
+            cols,
+            lambda c: F.when(
+                (F.array_position(header, c["name"]) > 0) & ~F.coalesce(F.array_contains("ignored", c["name"]), F.lit(False)),
+                F.array_position(header, c["name"]).cast("int"),
+            ),
         )
         mismatch = _mismatch_columns()
         header_ok = F.size(mismatch[0]) + F.size(mismatch[1]) == 0

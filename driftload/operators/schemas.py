@@ -34,13 +34,18 @@ def _sidecar_elements(cleaned):
     """
     parsed = F.try_parse_json(cleaned)
     elements = F.try_variant_get(parsed, "$", "array<variant>")
+    # The parser ignores what follows the first value. Within a list and within an object
+    # such text is an error or a second element.
+    in_list = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit("]"))), "$", "array<variant>")
+    in_object = F.try_parse_json(F.concat(F.lit('{"list":'), cleaned, F.lit("}")))
+    alone = (F.size(in_list) == 1) & in_object.isNotNull()
     is_text = "schema_of_variant(variant_get(e, '$.{0}')) = 'STRING'"
     all_text = F.expr(
         f"forall(try_variant_get(try_parse_json(c), '$', 'array<variant>'),"
         f" e -> coalesce({is_text.format('column_name')} AND {is_text.format('column_type')}, false))"
     )
     trimmed = F.trim(cleaned)
-    valid = trimmed.startswith("[") & trimmed.endswith("]") & elements.isNotNull()
+    valid = trimmed.startswith("[") & trimmed.endswith("]") & elements.isNotNull() & alone
     return elements, valid, all_text
 
 
@@ -266,7 +271,12 @@ def version_table_create(
         .select("version_table", "table_name", "src_version", "d.archive_id", "d.member")
     )
     return defining.join(resolved, ["archive_id", "member"]).select(
-        "version_table", "table_name", "src_version", "pos", "column_name", "spark_type"
+        "version_table",
+        "table_name",
+        "src_version",
+        "pos",
+        "column_name",
+        F.regexp_replace("spark_type", r"^n((var)?char\()", "$1").alias("spark_type"),
     )
 
 

@@ -95,7 +95,10 @@ def cross_version_rollup(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
         .groupBy("instancecode", "course_category")
         .agg(F.count_distinct("email").alias("n_reachable_users"))
     )
-    return counts.join(reachable, ["instancecode", "course_category"], "left").select(
+    # The category may be null, so the join is null-safe.
+    reachable = reachable.toDF("r_instance", "r_category", "n_reachable_users")
+    same = F.col("instancecode").eqNullSafe(F.col("r_instance")) & F.col("course_category").eqNullSafe(F.col("r_category"))
+    return counts.join(reachable, same, "left").select(
         "instancecode",
         "course_category",
         F.col("n_assigned").cast("bigint"),
@@ -162,16 +165,18 @@ def completion_latency_by_category(spark: SparkSession, wh: W.Warehouse, landing
     """
     kept = latest_assignments(spark, wh, landing).filter(F.col("completed_date") >= F.col("assigned_date"))
     courses = latest_courses(spark, wh, landing).select("instance", "course_id", "course_category")
-    seconds = F.unix_seconds(F.col("completed_date").cast("timestamp")) - F.unix_seconds(
+    micros = F.unix_micros(F.col("completed_date").cast("timestamp")) - F.unix_micros(
         F.col("assigned_date").cast("timestamp")
     )
     hours = kept.join(courses, ["instance", "course_id"], "left").select(
-        "course_category", (seconds / F.lit(3600.0)).alias("hours")
+        "course_category", (micros / F.lit(1e6) / F.lit(3600.0)).alias("hours")
     )
     values = hours.groupBy("course_category", "hours").agg(F.count(F.lit(1)).alias("k"))
-    totals = values.groupBy("course_category").agg(F.sum("k").alias("n"))
+    totals = values.groupBy(F.col("course_category").alias("category")).agg(F.sum("k").alias("n"))
     running = Window.partitionBy("course_category").orderBy("hours").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = values.withColumn("upto", F.sum("k").over(running)).join(totals, "course_category", "left")
+    ranked = values.withColumn("upto", F.sum("k").over(running)).join(
+        totals, F.col("course_category").eqNullSafe(F.col("category"))
+    )
     median = ranked.filter(F.col("upto") >= F.ceil(F.col("n") / 2)).groupBy("course_category", "n").agg(
         F.min("hours").alias("median_hours")
     )

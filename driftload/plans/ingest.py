@@ -18,6 +18,7 @@ uninterrupted run.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -57,13 +58,12 @@ def parent_specs_by_table(landing: Landing) -> dict[str, list[tuple[str, str]]]:
 
 
 def input_signature(landing: Landing, manifest: DataFrame) -> str:
-    """A fingerprint of the loads and line counts, to recognise a rerun of the same input."""
-    m = manifest.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("archive_id", "member", "data_member", "path")).alias("h"),
-    ).first()
-    lines = landing.lines.count()
-    return f"{m.n}-{m.h}-{lines}"
+    """A fingerprint of the contents of all input tables, to recognise a rerun of the same input."""
+    parts = []
+    for table in (manifest.select("archive_id", "member", "data_member", "path"), *landing.tables()):
+        hashed = F.xxhash64(*(F.col(c) for c in sorted(table.columns)))
+        parts.append(table.agg(F.count(F.lit(1)), F.sum(hashed.cast("decimal(38,0)"))).first())
+    return hashlib.sha1(repr([tuple(map(str, p)) for p in parts]).encode()).hexdigest()
 
 
 def parent_refresh(spark: SparkSession, landing: Landing, wh: W.Warehouse, action: str = "recreate") -> DataFrame:
@@ -86,7 +86,7 @@ def parent_refresh(spark: SparkSession, landing: Landing, wh: W.Warehouse, actio
     if action != "purge":
         for parent, cols in specs.items():
             W.create_parent(spark, wh, generation, parent, cols)
-        _write_registry(spark, wh, generation, specs, {})
+        _write_registry(spark, wh, generation, specs, registered_versions(spark, wh, generation))
     rows = []
     for parent, cols in specs.items():
         exists = W.table_exists(spark, wh, parent)
@@ -108,6 +108,13 @@ def _version_tables_of(spark: SparkSession, wh: W.Warehouse, parent: str) -> lis
     return [r.table_name for r in names if W.table_exists(spark, wh, r.table_name)]
 
 
+def _is_ours(spark: SparkSession, wh: W.Warehouse, table: str) -> bool:
+    """Whether a table's files lie where ingestion writes them."""
+    details = spark.sql(f"DESCRIBE EXTENDED `{wh.database}`.`{table}`").filter("col_name = 'Location'").collect()
+    plain = lambda path: path.removeprefix("file:").lstrip("/")
+    return bool(details) and plain(details[0].data_type).startswith(plain(wh.root).rstrip("/") + "/data/")
+
+
 def _drop_parents(spark: SparkSession, wh: W.Warehouse, parents: list[str]):
     registered = W.read_registry(spark, wh, "tables", W.TABLES_SCHEMA).collect()
     for t in registered:
@@ -115,7 +122,8 @@ def _drop_parents(spark: SparkSession, wh: W.Warehouse, parents: list[str]):
             W.drop_table(spark, wh, t.table_name)
     if spark.catalog.databaseExists(wh.database):
         for t in spark.catalog.listTables(wh.database):
-            if any(t.name.endswith("_" + p) for p in parents):
+            # Version tables of an interrupted run may be unregistered; others' tables stay.
+            if any(t.name.endswith("_" + p) for p in parents) and _is_ours(spark, wh, t.name):
                 W.drop_table(spark, wh, t.name)
     for p in parents:
         W.drop_table(spark, wh, p)

@@ -42,6 +42,9 @@ class Landing:
     parent_specs: DataFrame
     catalog: DataFrame | None = None
 
+    def tables(self) -> list[DataFrame]:
+        return [x for x in self.__dict__.values() if x is not None]
+
     def replace(self, **changes) -> "Landing":
         fields = dict(self.__dict__)
         fields.update(changes)
