@@ -160,7 +160,8 @@ def search(items: Items, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarr
             end = np.minimum(end[near] + most, first[row + 1])
             edits = _distances(items, i, codes, begin, end)
             close = edits <= most
-            found.append(np.stack([row[close], i[close], edits[close]]))
+            if close.any():
+                found.append(np.stack([row[close], i[close], edits[close]]))
     if not found:
         return (np.empty(0, dtype=np.int64),) * 3
     row, item, edits = np.concatenate(found, axis=1)

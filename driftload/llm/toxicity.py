@@ -101,16 +101,12 @@ def _highest(bags: Bags, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 def _texts_with(bags: Bags) -> np.ndarray:
     """Number of texts that hold each subword."""
-    texts = np.repeat(np.arange(len(bags.first) - 1), np.diff(bags.first))
-    pairs = np.unique(texts * (1 << 32) + bags.word)
-    text, word = pairs >> 32, pairs & 0xFFFFFFFF
-    sizes = np.diff(bags.bounds)[word]
-    gram = bags.gram[np.arange(int(sizes.sum())) + np.repeat(bags.bounds[word] - np.cumsum(sizes) + sizes, sizes)]
-    order = np.repeat(text, sizes)
     counts = np.zeros(BUCKETS, dtype=np.int64)
-    cuts = np.searchsorted(order, np.arange(len(bags.first)))
-    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        counts[np.unique(gram[a:b])] += 1
+    for a, b in zip(bags.first[:-1], bags.first[1:], strict=True):
+        word = np.unique(bags.word[a:b])
+        begin, sizes = bags.bounds[word], bags.bounds[word + 1] - bags.bounds[word]
+        at = np.arange(int(sizes.sum())) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+        counts[np.unique(bags.gram[at])] += 1
     return counts
 
 

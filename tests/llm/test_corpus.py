@@ -215,6 +215,13 @@ def test_edited_benchmark_passages_are_found(spark):
     assert found == {(i, i) for i in range(40)}
 
 
+def test_passage_with_too_many_edits_is_no_leak(spark):
+    item = [f"word{i}x" for i in range(40)]
+    docs = frame(spark, [(1, " ".join(item[:26] + ["other"] * 30))])
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert contamination.contaminated(docs, benchmark).count() == 0
+
+
 def test_toxicity_of_unseen_spellings():
     dice = random.Random(7)
     word = lambda: "".join(dice.choices("abcdefghimnorst", k=dice.randint(2, 8)))
