@@ -382,7 +382,7 @@ def ingest_rerun(spark, landing_dir):
 def _table_counts(spark: SparkSession, wh: W.Warehouse) -> dict:
     from driftload.plans.tables import version_tables
 
-    return {name: spark.table(f"{wh.database}.{name}").count() for name, _, _, _ in version_tables(spark, wh)}
+    return {name: spark.table(wh.qualified(name)).count() for name, _, _, _ in version_tables(spark, wh)}
 
 
 def ingest_resume_after_stop(spark, landing_dir):
@@ -419,8 +419,8 @@ def row_count_reconciliation(spark, landing_dir):
     audited = {r.version_table: r.n for r in audit.groupBy("version_table").agg(F.sum("rows_loaded").alias("n")).collect()}
     rows = []
     for name, parent, src_version, _ in version_tables(spark, wh):
-        in_table = spark.table(f"{wh.database}.{name}").count()
-        via_parent = spark.table(f"{wh.database}.{parent}").filter(F.col("src_version") == src_version).count()
+        in_table = spark.table(wh.qualified(name)).count()
+        via_parent = spark.table(wh.qualified(parent)).filter(F.col("src_version") == src_version).count()
         rows.append((name, in_table, via_parent, int(audited.get(name) or 0)))
     return spark.createDataFrame(
         rows, "version_table string, rows_in_table bigint, rows_via_parent bigint, rows_audited bigint"

@@ -40,7 +40,7 @@ COURSES = {
 
 def parent_scan(spark: SparkSession, wh: W.Warehouse, parent: str = "users") -> DataFrame:
     """Every loaded row of every version through the parent, parent columns only."""
-    table = spark.table(f"{wh.database}.{parent}")
+    table = spark.table(wh.qualified(parent))
     hidden = {"load_batch", "src_archive_id", "src_member", "src_record_no"}
     return table.select(*[c for c in table.columns if c not in hidden])
 
@@ -290,9 +290,5 @@ def approx_column_profile(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
 
 def schema_registry(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
     """The persisted catalogue of parent and version tables of the current generation."""
-    generation = W.current_generation(spark, wh)
-    return (
-        W.read_registry(spark, wh, "tables", W.TABLES_SCHEMA)
-        .filter(F.col("generation") == generation)
-        .select("table_name", "parent_name", "src_version", "n_columns")
-    )
+    tables = W.read_catalogue(spark, wh, W.current_generation(spark, wh))
+    return tables.select("table_name", "parent_name", "src_version", F.size("columns").alias("n_columns"))

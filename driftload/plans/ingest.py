@@ -35,13 +35,6 @@ from driftload.sources.landing import Landing
 
 ACTIONS = ("recreate", "create", "purge")
 
-AUDIT_SCHEMA = (
-    "run_key string, generation string, version_table string, archive_id bigint, member string, "
-    "data_member string, table_name string, src_version string, records bigint, bad_records bigint, "
-    "rows_loaded bigint, status string, error string, reason string"
-)
-
-
 @dataclass(frozen=True)
 class IngestOptions:
     fmt: DumpFormat = DumpFormat()
@@ -86,78 +79,38 @@ def parent_refresh(spark: SparkSession, landing: Landing, wh: W.Warehouse, actio
     if action != "purge":
         for parent, cols in specs.items():
             W.create_parent(spark, wh, generation, parent, cols)
-        _write_registry(spark, wh, generation, specs, registered_versions(spark, wh, generation))
+        W.write_catalogue(spark, wh, generation, specs, registered_versions(spark, wh, generation))
+    versions = registered_versions(spark, wh, generation)
     rows = []
     for parent, cols in specs.items():
         exists = W.table_exists(spark, wh, parent)
-        n_rows = spark.table(f"{wh.database}.{parent}").count() if exists else 0
-        n_versions = len(_version_tables_of(spark, wh, parent))
+        n_rows = spark.table(wh.qualified(parent)).count() if exists else 0
+        n_versions = sum(owner == parent for owner, _, _ in versions.values())
         rows.append((parent, [f"{n} {t}" for n, t in cols], n_rows, n_versions))
     return spark.createDataFrame(rows, "table_name string, columns array<string>, rows bigint, version_tables bigint")
 
 
-def _version_tables_of(spark: SparkSession, wh: W.Warehouse, parent: str) -> list[str]:
-    tables = W.read_registry(spark, wh, "tables", W.TABLES_SCHEMA)
-    generation = W.current_generation(spark, wh)
-    names = (
-        tables.filter((F.col("parent_name") == parent) & (F.col("generation") == generation))
-        .select("table_name")
-        .distinct()
-        .collect()
-    )
-    return [r.table_name for r in names if W.table_exists(spark, wh, r.table_name)]
-
-
-def _is_ours(spark: SparkSession, wh: W.Warehouse, table: str) -> bool:
-    """Whether a table's files lie where ingestion writes them."""
-    details = spark.sql(f"DESCRIBE EXTENDED `{wh.database}`.`{table}`").filter("col_name = 'Location'").collect()
+def _parent_of(spark: SparkSession, wh: W.Warehouse, table: str) -> str | None:
+    """The parent whose data folder holds a catalog table's files; none for tables of others."""
+    details = spark.sql(f"DESCRIBE EXTENDED {wh.qualified(table)}").filter("col_name = 'Location'").collect()
     plain = lambda path: path.removeprefix("file:").lstrip("/")
-    return bool(details) and plain(details[0].data_type).startswith(plain(wh.root).rstrip("/") + "/data/")
+    data = plain(wh.root).rstrip("/") + "/data/"
+    if not details or not plain(details[-1].data_type).startswith(data):
+        return None
+    return plain(details[-1].data_type).removeprefix(data).split("/")[1]
 
 
 def _drop_parents(spark: SparkSession, wh: W.Warehouse, parents: list[str]):
-    registered = W.read_registry(spark, wh, "tables", W.TABLES_SCHEMA).collect()
-    for t in registered:
-        if t.parent_name in parents:
-            W.drop_table(spark, wh, t.table_name)
-    if spark.catalog.databaseExists(wh.database):
-        for t in spark.catalog.listTables(wh.database):
-            # Version tables of an interrupted run may be unregistered; others' tables stay.
-            if any(t.name.endswith("_" + p) for p in parents) and _is_ours(spark, wh, t.name):
-                W.drop_table(spark, wh, t.name)
-    for p in parents:
-        W.drop_table(spark, wh, p)
-
-
-def _write_registry(spark: SparkSession, wh: W.Warehouse, generation: str, specs: dict, versions: dict):
-    """Persist the catalogue of parents and version tables with their columns."""
-    tables = [(p, None, None, len(cols), generation) for p, cols in specs.items()]
-    columns = [(p, i + 1, n, t) for p, cols in specs.items() for i, (n, t) in enumerate(cols)]
-    for vt, (parent, src_version, cols) in versions.items():
-        tables.append((vt, parent, src_version, len(cols), generation))
-        columns += [(vt, i + 1, n, t) for i, (n, t) in enumerate(cols)]
-    old_tables = W.read_registry(spark, wh, "tables", W.TABLES_SCHEMA).filter(F.col("generation") != generation)
-    keep = [r for r in old_tables.collect()]
-    new_tables = spark.createDataFrame(keep + tables, W.TABLES_SCHEMA)
-    names = {t[0] for t in tables}
-    old_columns = [r for r in W.read_registry(spark, wh, "columns", W.COLUMNS_SCHEMA).collect() if r.table_name not in names]
-    new_columns = spark.createDataFrame(old_columns + columns, W.COLUMNS_SCHEMA)
-    # Both tables are tiny; they are rebuilt in full and replace the previous copy.
-    new_tables.coalesce(1).write.mode("overwrite").parquet(wh.registry("tables"))
-    new_columns.coalesce(1).write.mode("overwrite").parquet(wh.registry("columns"))
+    """Drop parents and their version tables, those of an interrupted run included."""
+    for t in spark.catalog.listTables(wh.database):
+        if not t.isTemporary and _parent_of(spark, wh, t.name) in parents:
+            W.drop_table(spark, wh, t.name)
 
 
 def registered_versions(spark: SparkSession, wh: W.Warehouse, generation: str) -> dict:
     """Version tables already fixed in this generation: name -> (parent, version, columns)."""
-    tables = (
-        W.read_registry(spark, wh, "tables", W.TABLES_SCHEMA)
-        .filter((F.col("generation") == generation) & F.col("parent_name").isNotNull())
-        .collect()
-    )
-    cols: dict = {}
-    for c in W.read_registry(spark, wh, "columns", W.COLUMNS_SCHEMA).orderBy("table_name", "pos").collect():
-        cols.setdefault(c.table_name, []).append((c.column_name, c.spark_type))
-    return {t.table_name: (t.parent_name, t.src_version, cols.get(t.table_name, [])) for t in tables}
+    tables = W.read_catalogue(spark, wh, generation).filter(F.col("parent_name").isNotNull()).collect()
+    return {t.table_name: (t.parent_name, t.src_version, [tuple(c) for c in t.columns]) for t in tables}
 
 
 def version_rows(
@@ -174,7 +127,7 @@ def version_rows(
         convert_text(
             F.when(F.col("column_slots")[j].isNotNull(), F.element_at("fields", F.col("column_slots")[j])),
             type_name,
-        ).alias(name)
+        ).alias(W.stored_name(name))
         for j, (name, type_name) in enumerate(columns)
     ]
     return records.select(
@@ -186,9 +139,12 @@ def version_rows(
 
 
 def _pick_run(spark, wh, mode, signature):
-    """Resume the latest unfinished run of this mode and input, or start a new one."""
+    """Resume the latest unfinished run of this mode and input, or start a new one.
+
+    A run of an earlier generation is never resumed: its tables have been replaced.
+    """
     states = W.run_states(spark, wh)
-    for s in reversed(states):
+    for s in reversed([s for s in states if s.generation == states[-1].generation]):
         if s.mode == mode and s.signature == signature and not s.completed:
             return s.run_key, s.generation, True, bool(s.staged)
         if s.mode == mode and s.signature == signature:
@@ -219,10 +175,9 @@ def load_pass(
 
     Version tables are committed in groups (all of them at once unless
     ``options.max_batches`` bounds a call): the group's batches are written
-    concurrently, then its audit rows, then its batch records, and only then are
-    the batches registered as visible partitions. Every write of a group
-    overwrites exactly its own folders, so repeating an interrupted group is
-    harmless.
+    concurrently, then its audit rows, which commit them, and only then are the
+    batches registered as visible partitions. Every write of a group overwrites
+    exactly its own folders, so repeating an interrupted group is harmless.
     """
     staging = wh.staging(run_key)
     if not staged_before:
@@ -232,7 +187,11 @@ def load_pass(
     outcomes = materialise(plan.outcomes(staged))
     committed = {
         r.version_table
-        for r in W.read_registry(spark, wh, "batches", W.BATCHES_SCHEMA).filter(F.col("run_key") == run_key).collect()
+        for r in W.read_registry(spark, wh, "audit", W.AUDIT_SCHEMA)
+        .filter(F.col("run_key") == run_key)
+        .select("version_table")
+        .distinct()
+        .collect()
     }
     schemas = {}
     for r in plan.version_schema_rows:
@@ -271,17 +230,12 @@ def load_pass(
             "status",
             "error",
             "reason",
+            F.current_timestamp().alias("committed_at"),
         )
     )
     _overwrite_parts(audit.repartition(1), wh.registry("audit"))
-    batches = [
-        (run_key, generation, t.table_name, t.src_version, t.version_table, run_key if t.version_table in schemas else None)
-        for t in group
-    ]
-    if batches:
-        _overwrite_parts(spark.createDataFrame(batches, W.BATCHES_SCHEMA).repartition(1), wh.registry("batches"))
     for t in with_data:
-        W.register_batch(spark, wh, t.table_name, t.src_version, t.version_table, run_key)
+        W.register_batch(spark, wh, generation, t.table_name, t.src_version, t.version_table, run_key)
     return len(group) == len(targets)
 
 
@@ -297,7 +251,7 @@ def _overwrite_parts(df: DataFrame, path: str):
 
 def read_audit(spark: SparkSession, wh: W.Warehouse, generation: str | None = None) -> DataFrame:
     """The load audit of a generation: every run's rows, with their run key."""
-    audit = W.read_registry(spark, wh, "audit", AUDIT_SCHEMA)
+    audit = W.read_registry(spark, wh, "audit", W.AUDIT_SCHEMA)
     generation = generation or W.current_generation(spark, wh)
     return audit.filter(F.col("generation") == generation)
 
@@ -305,7 +259,7 @@ def read_audit(spark: SparkSession, wh: W.Warehouse, generation: str | None = No
 def current_audit(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
     """The latest audit row of every load in the current generation."""
     audit = read_audit(spark, wh)
-    latest = audit.groupBy("archive_id", "member", "version_table").agg(F.max("run_key").alias("run_key"))
+    latest = audit.groupBy("archive_id", "member", "version_table").agg(F.max_by("run_key", "committed_at").alias("run_key"))
     return audit.join(latest, ["archive_id", "member", "version_table", "run_key"])
 
 
@@ -372,13 +326,13 @@ def ingest_dumps(
             versions.setdefault(r.version_table, (r.table_name, r.src_version, []))[2].append((r.column_name, r.spark_type))
     for vt, (parent, src_version, cols) in versions.items():
         W.create_version_table(spark, wh, generation, parent, src_version, vt, cols)
-    _write_registry(spark, wh, generation, specs, versions)
+    W.write_catalogue(spark, wh, generation, specs, versions)
     finished = load_pass(spark, landing, wh, plan, run_key, generation, staged, action, signature, options)
     if not finished:
         return None
     W.record_run_event(spark, wh, run_key, action, signature, generation, "completed")
     for t in spark.catalog.listTables(wh.database):
-        spark.catalog.refreshTable(f"{wh.database}.{t.name}")
+        spark.catalog.refreshTable(wh.qualified(t.name))
     return ingest_summary(spark, wh, run_key, generation)
 
 
@@ -419,11 +373,11 @@ def retry_failed_loads(
     specs = parent_specs_by_table(landing)
     for vt, (parent, src_version, cols) in versions.items():
         W.create_version_table(spark, wh, generation, parent, src_version, vt, cols)
-    _write_registry(spark, wh, generation, specs, versions)
+    W.write_catalogue(spark, wh, generation, specs, versions)
     load_pass(spark, landing, wh, plan, run_key, generation, False, "retry", signature, options)
     W.record_run_event(spark, wh, run_key, "retry", signature, generation, "completed")
     for t in spark.catalog.listTables(wh.database):
-        spark.catalog.refreshTable(f"{wh.database}.{t.name}")
+        spark.catalog.refreshTable(wh.qualified(t.name))
     return ingest_summary(spark, wh)
 
 
@@ -471,9 +425,9 @@ def ingest_archives(
             versions.setdefault(r.version_table, (r.table_name, r.src_version, []))[2].append((r.column_name, r.spark_type))
     for vt, (parent, src_version, cols) in versions.items():
         W.create_version_table(spark, wh, generation, parent, src_version, vt, cols)
-    _write_registry(spark, wh, generation, specs, versions)
+    W.write_catalogue(spark, wh, generation, specs, versions)
     staged = bool(state is not None and state.staged)
     load_pass(spark, landing, wh, plan, run_key, generation, staged, "append", "", options)
     W.record_run_event(spark, wh, run_key, "append", "", generation, "completed")
     for t in spark.catalog.listTables(wh.database):
-        spark.catalog.refreshTable(f"{wh.database}.{t.name}")
+        spark.catalog.refreshTable(wh.qualified(t.name))

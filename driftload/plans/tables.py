@@ -12,25 +12,19 @@ from driftload.sources.landing import Landing
 
 
 def version_tables(spark: SparkSession, wh: W.Warehouse, parent: str | None = None) -> list:
-    """Registered version tables of the current generation (name, parent, version, columns)."""
-    generation = W.current_generation(spark, wh)
-    tables = W.read_registry(spark, wh, "tables", W.TABLES_SCHEMA).filter(
-        (F.col("generation") == generation) & F.col("parent_name").isNotNull()
-    )
+    """Registered version tables of the current generation (name, parent, version, columns as stored)."""
+    tables = W.read_catalogue(spark, wh, W.current_generation(spark, wh)).filter(F.col("parent_name").isNotNull())
     if parent is not None:
         tables = tables.filter(F.col("parent_name") == parent)
-    cols: dict = {}
-    for c in W.read_registry(spark, wh, "columns", W.COLUMNS_SCHEMA).orderBy("table_name", "pos").collect():
-        cols.setdefault(c.table_name, []).append((c.column_name, c.spark_type))
     return [
-        (t.table_name, t.parent_name, t.src_version, cols.get(t.table_name, []))
+        (t.table_name, t.parent_name, t.src_version, [(W.stored_name(n), kind) for n, kind in t.columns])
         for t in tables.orderBy("table_name").collect()
         if W.table_exists(spark, wh, t.table_name)
     ]
 
 
 def read_version_table(spark: SparkSession, wh: W.Warehouse, table: str) -> DataFrame:
-    return spark.table(f"{wh.database}.{table}")
+    return spark.table(wh.qualified(table))
 
 
 def parent_rows(spark: SparkSession, wh: W.Warehouse, parent: str, columns: dict[str, str]) -> DataFrame:

@@ -4,16 +4,15 @@ Layout under a warehouse folder::
 
     data/<generation>/<parent>/src_version=<v>/load_batch=<run>/part-*.parquet
     _registry/runs       run events (started, staged, completed)
-    _registry/tables     every parent and version table with its lineage
-    _registry/columns    the columns of every registered table
-    _registry/batches    committed load batches, one per (run, version table)
-    _registry/audit      one row per load and run
+    _registry/catalogue  every parent and version table with its lineage and columns
+    _registry/audit      one row per load and run; a version table's batch counts from here on
 
 A parent is a Parquet table partitioned by ``src_version`` and ``load_batch``
 holding the parent's columns; a version table is a table over one
-``src_version`` folder with its own full schema. A batch becomes visible only
-when its partition is registered, which happens after its files are complete,
-so readers never see part of a load. Each ``recreate`` run writes a new
+``src_version`` folder with its own full schema. The audit rows of a batch are
+written after its files and commit them: only then is its partition registered,
+so readers never see part of a load, and a load is never audited without its rows.
+The catalogue is only appended to, one file at a time; the latest copy counts. Each ``recreate`` run writes a new
 generation folder; older generations are left in place for their owners.
 
 The session catalog only mirrors the registry: :func:`attach` registers every
@@ -23,6 +22,7 @@ committed table and batch again in a new session.
 from __future__ import annotations
 
 import datetime
+import hashlib
 import re
 import uuid
 from dataclasses import dataclass
@@ -36,17 +36,20 @@ from driftload.functions.types import storage_type
 SAFE_IDENTIFIER = r"^[a-z_][a-z0-9_]{0,62}$"
 
 # Version of the folder layout below; folders written by another layout are not reused.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 # Lineage columns stored with every loaded row.
 LINEAGE_COLUMNS = (("src_archive_id", "bigint"), ("src_member", "string"), ("src_record_no", "bigint"))
 
 RUNS_SCHEMA = "run_key string, mode string, signature string, generation string, event string, at timestamp"
-TABLES_SCHEMA = "table_name string, parent_name string, src_version string, n_columns int, generation string"
-COLUMNS_SCHEMA = "table_name string, pos int, column_name string, spark_type string"
-BATCHES_SCHEMA = (
-    "run_key string, generation string, table_name string, src_version string, version_table string, "
-    "load_batch string"
+CATALOGUE_SCHEMA = (
+    "written string, generation string, table_name string, parent_name string, src_version string, "
+    "columns array<struct<name: string, type: string>>"
+)
+AUDIT_SCHEMA = (
+    "run_key string, generation string, version_table string, archive_id bigint, member string, "
+    "data_member string, table_name string, src_version string, records bigint, bad_records bigint, "
+    "rows_loaded bigint, status string, error string, reason string, committed_at timestamp"
 )
 
 
@@ -60,6 +63,19 @@ def literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def plain_name(name: str) -> str:
+    """A name the catalog and file systems accept: itself, or letters and digits with a digest in front."""
+    if re.fullmatch(r"[A-Za-z0-9_]+", name):
+        return name
+    return f"x{hashlib.sha1(name.encode()).hexdigest()[:8]}_{re.sub('[^A-Za-z0-9_]', '_', name)}"
+
+
+def stored_name(column: str) -> str:
+    """The name a dump's column is stored under; those of the lineage columns are taken."""
+    taken = {n for n, _ in LINEAGE_COLUMNS} | {"src_version", "load_batch"}
+    return f"{column}_in_dump" if column in taken else column
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A warehouse folder and the catalog database its tables are registered in."""
@@ -81,10 +97,10 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/data/{generation}/{parent}"
 
     def version_location(self, generation: str, parent: str, src_version: str) -> str:
-        return f"{self.parent_location(generation, parent)}/src_version={src_version}"
+        return f"{self.parent_location(generation, parent)}/src_version={plain_name(src_version)}"
 
     def qualified(self, table: str) -> str:
-        return f"{quote(self.database)}.{quote(table)}"
+        return f"{quote(self.database)}.{quote(plain_name(table))}"
 
 
 def read_registry(spark: SparkSession, wh: Warehouse, name: str, schema: str) -> DataFrame:
@@ -95,6 +111,20 @@ def read_registry(spark: SparkSession, wh: Warehouse, name: str, schema: str) ->
         return spark.createDataFrame([], schema)
 
 
+def read_catalogue(spark: SparkSession, wh: Warehouse, generation: str | None) -> DataFrame:
+    """Parents and version tables of a generation, as last written."""
+    copies = read_registry(spark, wh, "catalogue", CATALOGUE_SCHEMA).filter(F.col("generation") == generation)
+    return copies.filter(F.col("written") == copies.agg(F.max("written")).first()[0])
+
+
+def write_catalogue(spark: SparkSession, wh: Warehouse, generation: str, parents: dict, versions: dict):
+    """Add a full copy of a generation's catalogue. It is one file, so it is there whole or not at all."""
+    stamp = new_run_key()
+    rows = [(stamp, generation, p, None, None, cols) for p, cols in parents.items()]
+    rows += [(stamp, generation, name, parent, v, cols) for name, (parent, v, cols) in versions.items()]
+    spark.createDataFrame(rows, CATALOGUE_SCHEMA).coalesce(1).write.mode("append").parquet(wh.registry("catalogue"))
+
+
 def record_run_event(spark: SparkSession, wh: Warehouse, run_key: str, mode: str, signature: str, generation: str, event: str):
     row = [(run_key, mode, signature, generation, event, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))]
     spark.createDataFrame(row, RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(wh.registry("runs"))
@@ -121,7 +151,7 @@ def ensure_database(spark: SparkSession, wh: Warehouse):
 
 
 def table_exists(spark: SparkSession, wh: Warehouse, table: str) -> bool:
-    return spark.catalog.tableExists(f"{wh.database}.{table}")
+    return spark.catalog.tableExists(wh.qualified(table))
 
 
 def drop_table(spark: SparkSession, wh: Warehouse, table: str):
@@ -131,7 +161,7 @@ def drop_table(spark: SparkSession, wh: Warehouse, table: str):
 
 def create_parent(spark: SparkSession, wh: Warehouse, generation: str, parent: str, columns: list[tuple[str, str]]):
     """Create a parent table (if missing) partitioned by src_version and load_batch."""
-    cols = ", ".join(f"{quote(n)} {storage_type(t)}" for n, t in columns)
+    cols = ", ".join(f"{quote(stored_name(n))} {storage_type(t)}" for n, t in columns)
     lineage = ", ".join(f"{n} {t}" for n, t in LINEAGE_COLUMNS)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {wh.qualified(parent)} ({cols}, {lineage}, src_version STRING, load_batch STRING) "
@@ -144,7 +174,7 @@ def create_version_table(
     spark: SparkSession, wh: Warehouse, generation: str, parent: str, src_version: str, table: str, columns: list[tuple[str, str]]
 ):
     """Create a version table (if missing) over its parent's src_version folder."""
-    cols = ", ".join(f"{quote(n)} {storage_type(t)}" for n, t in columns)
+    cols = ", ".join(f"{quote(stored_name(n))} {storage_type(t)}" for n, t in columns)
     lineage = ", ".join(f"{n} {t}" for n, t in LINEAGE_COLUMNS)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {wh.qualified(table)} ({cols}, {lineage}, load_batch STRING) "
@@ -153,11 +183,14 @@ def create_version_table(
     )
 
 
-def register_batch(spark: SparkSession, wh: Warehouse, parent: str, src_version: str, table: str, load_batch: str):
+def register_batch(
+    spark: SparkSession, wh: Warehouse, generation: str, parent: str, src_version: str, table: str, load_batch: str
+):
     """Make a written batch visible through its parent and its version table."""
+    location = f"{wh.version_location(generation, parent, src_version)}/load_batch={load_batch}"
     spark.sql(
         f"ALTER TABLE {wh.qualified(parent)} ADD IF NOT EXISTS "
-        f"PARTITION (src_version={literal(src_version)}, load_batch={literal(load_batch)})"
+        f"PARTITION (src_version={literal(src_version)}, load_batch={literal(load_batch)}) LOCATION {literal(location)}"
     )
     spark.sql(f"ALTER TABLE {wh.qualified(table)} ADD IF NOT EXISTS PARTITION (load_batch={literal(load_batch)})")
 
@@ -176,23 +209,14 @@ def attach(spark: SparkSession, wh: Warehouse) -> bool:
     if generation is None:
         return False
     ensure_database(spark, wh)
-    tables = read_registry(spark, wh, "tables", TABLES_SCHEMA).filter(F.col("generation") == generation).collect()
-    columns = read_registry(spark, wh, "columns", COLUMNS_SCHEMA).orderBy("table_name", "pos").collect()
-    by_table: dict = {}
-    for c in columns:
-        by_table.setdefault(c.table_name, []).append((c.column_name, c.spark_type))
+    tables = read_catalogue(spark, wh, generation).orderBy(F.col("parent_name").isNotNull()).collect()
     for t in tables:
         if t.parent_name is None:
-            create_parent(spark, wh, generation, t.table_name, by_table.get(t.table_name, []))
-    for t in tables:
-        if t.parent_name is not None:
-            create_version_table(spark, wh, generation, t.parent_name, t.src_version, t.table_name, by_table.get(t.table_name, []))
-    batches = (
-        read_registry(spark, wh, "batches", BATCHES_SCHEMA)
-        .filter((F.col("generation") == generation) & F.col("load_batch").isNotNull())
-        .collect()
-    )
-    for b in batches:
-        if table_exists(spark, wh, b.table_name) and table_exists(spark, wh, b.version_table):
-            register_batch(spark, wh, b.table_name, b.src_version, b.version_table, b.load_batch)
+            create_parent(spark, wh, generation, t.table_name, t.columns)
+        else:
+            create_version_table(spark, wh, generation, t.parent_name, t.src_version, t.table_name, t.columns)
+    audit = read_registry(spark, wh, "audit", AUDIT_SCHEMA).filter(F.col("generation") == generation)
+    batches = audit.filter("status = 'loaded'").select("table_name", "src_version", "version_table", "run_key").distinct()
+    for b in batches.collect():
+        register_batch(spark, wh, generation, b.table_name, b.src_version, b.version_table, b.run_key)
     return True

@@ -1,11 +1,15 @@
+import datetime
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from driftload.plans import analytics as A
 from driftload.plans import ingest as I
+from driftload.plans import warehouse as W
 from driftload.plans.warehouse import Warehouse
-from tests.landing_builder import sample
+from tests.landing_builder import build, sample, sidecar
 
 
 def fresh(name):
@@ -30,8 +34,7 @@ def test_ingest_all_or_nothing(spark):
     assert "avatar" not in spark.table("t_ingest.v2_users").columns
     audit = {(r.archive_id, r.status, r.reason) for r in I.current_audit(spark, wh).collect()}
     assert (3, "failed", "bad_value") in audit and (5, "loaded", None) in audit
-    plan = A.parent_scan(spark, wh).filter(F.col("src_version") == "v1").explain(mode="formatted")
-    assert plan is None
+    assert A.parent_scan(spark, wh).filter(F.col("src_version") == "v1").count() == 2
 
 
 def test_rerun_recreate_and_create(spark):
@@ -67,3 +70,62 @@ def test_retry_leaves_loaded_rows_alone(spark):
     after = summary_of(I.retry_failed_loads(spark, landing, wh))
     assert after == {"v1_users": (1, 0, 2), "v2_users": (3, 1, 2)}
     assert spark.table("t_retry.users").count() == 4
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize(
+    ("module", "step", "call"),
+    [(W, "write_catalogue", 1), (I, "_write_batch", 2), (I, "_overwrite_parts", 1), (W, "register_batch", 1)],
+)
+def test_a_stop_after_any_write_is_made_good(spark, monkeypatch, module, step, call):
+    landing = sample(spark)
+    wh = fresh(f"t_stop_{step.strip('_')}")
+    real, calls = getattr(module, step), []
+
+    def stopping(*args):
+        real(*args)
+        calls.append(1)
+        if len(calls) == call:
+            raise Stopped
+
+    monkeypatch.setattr(module, step, stopping)
+    with pytest.raises(Stopped):
+        I.ingest_dumps(spark, landing, wh)
+    monkeypatch.setattr(module, step, real)
+    assert summary_of(I.ingest_dumps(spark, landing, wh)) == {"v1_users": (1, 0, 2), "v2_users": (3, 1, 2)}
+    assert spark.table(wh.qualified("users")).count() == 4
+    assert {r.table_name: r.n_columns for r in A.schema_registry(spark, wh).collect()} == {"users": 3, "v1_users": 4, "v2_users": 5}
+
+
+def test_an_unfinished_run_of_a_replaced_generation_is_not_resumed(spark):
+    landing = sample(spark)
+    wh = fresh("t_stale")
+    assert I.ingest_dumps(spark, landing, wh, "create", I.IngestOptions(max_batches=1)) is None
+    I.ingest_dumps(spark, landing, wh)
+    I.ingest_dumps(spark, landing, wh, "create")
+    assert spark.table("t_stale.users").count() == 8
+
+
+def test_odd_names_load_and_tables_of_others_stay(spark):
+    columns = [("user_id", "int"), ("instancecode", "nvarchar"), ("email", "nvarchar"), ("src_member", "nvarchar")]
+    landing = build(
+        spark,
+        [
+            (1, "/landing/2026-01-01/amer/lms_v2-rc1.zip", datetime.datetime(2026, 1, 1), {
+                "users.json": sidecar(columns),
+                "users.dat": [b"user_id|instancecode|email|src_member", b"1|amer|a@x|gold"],
+            })
+        ],
+    )
+    wh = fresh("t_names")
+    W.ensure_database(spark, wh)
+    spark.range(3).write.saveAsTable("t_names.report_users")
+    assert [r.rows for r in I.ingest_dumps(spark, landing, wh).collect()] == [1]
+    I.parent_refresh(spark, landing, wh, "create")
+    (row,) = spark.table(wh.qualified("v2-rc1_users")).collect()
+    assert (row.src_member, row.src_member_in_dump) == ("users.dat", "gold")
+    assert [r.src_version for r in spark.table("t_names.users").collect()] == ["v2-rc1"]
+    assert spark.table("t_names.report_users").count() == 3
