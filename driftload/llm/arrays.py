@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 # Text bytes that one step of a task holds as arrays (each byte needs up to about
 # 50 bytes of working memory). A longer single text is still handled whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
 WHITE = np.isin(_BYTES, [9, 10, 11, 12, 13, 32])
