@@ -73,6 +73,7 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[pa.Reco
         for batch in batches:
             if batch.num_rows:
                 yield from step(batch)
+        pa.default_memory_pool().release_unused()  # the process lives on for tasks of other steps
 
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)

@@ -4,11 +4,11 @@ Every run of 13 words is hashed (Rabin-Karp). A run whose words also start somew
 in a document with a smaller doc_id is a repeat, and all its words go; overlapping
 repeats merge into maximal intervals.
 
-The hashes of all runs are the bulk of the work, so they travel packed: each slice of
-a task's texts sends one row per bucket of hash values, with thousands of runs in it.
-A run that several documents of a slice share is settled there, and only that of the
-smallest doc_id goes on. So a passage that a third of all documents hold reaches its
-bucket once per slice and not once per document.
+The hashes of all runs are the bulk of the work, so they travel packed: about a million
+runs of a task at a time send one row per bucket of hash values. A run that several of
+their documents share is settled there, and only that of the smallest doc_id goes on.
+So a passage that a third of all documents hold reaches its bucket once per million
+runs and not once per document.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from driftload.llm.frames import map_batches, saved, small_or_shuffled
 
 WINDOW = 13
 # Text bytes whose runs meet in one bucket; they need about 40 bytes of memory a run.
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 6 << 20
+# Runs that a task packs together, at 20 bytes each: more of them mean fewer, longer rows.
+PACKED_RUNS = 1 << 20
 _SPANS = "spans to cut"
 
 
@@ -84,19 +86,28 @@ _RUNS = pa.schema([(x, pa.int64() if x in ("bucket", "part") else pa.binary()) f
 _SETTLED = pa.schema([_RUNS.field(x) for x in ("part", "ids", "places")])
 
 
+def _hashed_runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hash, doc_id and first word of all runs of a batch, about PACKED_RUNS at a time."""
+    ids_of_rows = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    for texts in text_slices(batch.column("text")):
+        words = words_of(texts)
+        hashes, at = windows_of(words, WINDOW)
+        row = np.searchsorted(words.first, at, side="right") - 1
+        held.append((hashes, ids_of_rows[texts.first_row + row], (at - words.first[row]).astype(np.uint32)))
+        if sum(len(x) for x, _, _ in held) >= PACKED_RUNS:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held = []
+    if any(len(x) for x, _, _ in held):
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
 def _runs(buckets: int, parts: int):
-    """Step that emits the packed runs of each bucket, and what is settled within a slice."""
+    """Step that emits the packed runs of each bucket, and what is settled among runs packed together."""
     limits = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
 
     def step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids_of_rows = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-        for texts in text_slices(batch.column("text")):
-            words = words_of(texts)
-            hashes, at = windows_of(words, WINDOW)
-            if not len(hashes):
-                continue
-            row = np.searchsorted(words.first, at, side="right") - 1
-            ids, places = ids_of_rows[texts.first_row + row], (at - words.first[row]).astype(np.uint32)
+        for hashes, ids, places in _hashed_runs(batch):
             order, repeated = _repeats(hashes, ids)
             gone = order[repeated]
             if len(gone):

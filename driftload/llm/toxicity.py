@@ -81,9 +81,10 @@ def _merged(parts: list[Bags]) -> Bags:
 
 def _stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Begin, end and text of all stretches of words; a text without words has an empty one."""
+    first = first.astype(np.int32)  # half the memory, as there is a stretch for every word
     counts = np.maximum(1, -(-(np.diff(first) - STRETCH) // STEP) + 1)
-    text = np.repeat(np.arange(len(counts)), counts)
-    number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    number = np.arange(len(text), dtype=np.int32) - np.repeat(np.cumsum(counts, dtype=np.int32) - counts, counts)
     begin = first[text] + number * STEP
     return begin, np.minimum(begin + STRETCH, first[text + 1]), text
 
