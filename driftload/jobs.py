@@ -128,6 +128,11 @@ def instance_version_timeline(spark, landing_dir):
     return arc.instance_version_timeline(_landing(spark, landing_dir))
 
 
+def stale_instances(spark, landing_dir):
+    """Instances without an accepted dump for more than 30 days."""
+    return arc.stale_instances(_landing(spark, landing_dir))
+
+
 def sidecar_filter(spark, landing_dir):
     """Sidecar members and the tables they declare."""
     return arc.sidecar_filter(_landing(spark, landing_dir))
@@ -545,6 +550,17 @@ def assignments_upsert(spark, landing_dir):
     return H.assignments_upsert(spark, wh, landing)
 
 
+def monthly_assignment_backlog(spark, landing_dir):
+    """Assigned, completed and open training per instance and month."""
+    return A.monthly_assignment_backlog(assignments_upsert(spark, landing_dir))
+
+
+def orphan_assignments(spark, landing_dir):
+    """Loaded assignments whose user or course is missing from the same dump."""
+    _, wh = ingested(spark, landing_dir)
+    return A.orphan_assignments(spark, wh)
+
+
 def user_identity_clusters(spark, landing_dir):
     """Accounts of different instances grouped into people by shared email or name and hire date."""
     from driftload.plans import identity

@@ -7,6 +7,8 @@ archive, and the instance-wide comparisons pre-aggregate to one row per dump dat
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,6 +168,22 @@ def instance_version_timeline(landing: Landing) -> DataFrame:
     )
 
 
+def stale_instances(landing: Landing, days: int = 30, as_of: datetime.date | None = None) -> DataFrame:
+    """Instances whose newest accepted dump is more than `days` days old, with its version.
+
+    Ages count up to `as_of`, by default the day on which the latest archive landed.
+    """
+    if as_of is None:
+        as_of = landing.archives.agg(F.max("landed_at").cast("date")).first()[0]
+    newest = accepted_archives(landing).groupBy("instance").agg(
+        F.max(F.struct("dump_date", "landed_at", "archive_id", "version")).alias("last")
+    )
+    age = F.date_diff(F.lit(as_of).cast("date"), F.col("last.dump_date"))
+    return newest.select("instance", "last.archive_id", "last.dump_date", "last.version", age.alias("age_days")).where(
+        F.col("age_days") > days
+    )
+
+
 def sidecar_filter(landing: Landing) -> DataFrame:
     """Sidecar (schema) members of every archive and the table each one declares."""
     return (
@@ -275,6 +293,15 @@ WITH f AS ({ARCHIVE_FACTS_SQL}), g AS (
 SELECT *, coalesce(previous_version IS NOT NULL AND previous_version <> version, false) AS upgraded FROM g
 """
 
+STALE_INSTANCES_SQL = f"""
+WITH f AS (SELECT * FROM ({ARCHIVE_FACTS_SQL}) WHERE version IS NOT NULL),
+last AS (SELECT * FROM f QUALIFY row_number() OVER (
+    PARTITION BY instance ORDER BY dump_date DESC, landed_at DESC, archive_id DESC) = 1)
+SELECT instance, archive_id, dump_date, version, CAST(age AS INTEGER) AS age_days
+FROM (SELECT *, (SELECT CAST(max(landed_at) AS DATE) FROM dump_archives) - dump_date AS age FROM last)
+WHERE age > 30
+"""
+
 SIDECAR_FILTER_SQL = f"""
 SELECT archive_id, member, folder, lower(base_name) AS table_name FROM ({MEMBERS_SQL}) WHERE extension = 'json'
 """

@@ -292,3 +292,57 @@ def schema_registry(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
     """The persisted catalogue of parent and version tables of the current generation."""
     tables = W.read_catalogue(spark, wh, W.current_generation(spark, wh))
     return tables.select("table_name", "parent_name", "src_version", F.size("columns").alias("n_columns"))
+
+
+def orphan_assignments(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
+    """Assignments whose user or course wasn't loaded from the same archive, counted per missing id.
+
+    Assignments are counted per id before the lookup, so a course that everybody takes
+    is one row in it.
+    """
+    assigned = T.parent_rows(spark, wh, "user_assigned_courses", {"user_id": "string", "course_id": "string"})
+    reports = []
+    for parent, missing, key in (("users", "user", "user_id"), ("courses", "course", "course_id")):
+        wanted = assigned.groupBy("src_archive_id", key).agg(F.count("*").alias("n_assignments"))
+        known = T.parent_rows(spark, wh, parent, {key: "string"}).select("src_archive_id", key).distinct()
+        reports.append(
+            wanted.join(known, ["src_archive_id", key], "left_anti").select(
+                F.col("src_archive_id").alias("archive_id"), F.lit(missing).alias("missing"), F.col(key).alias("id"), "n_assignments"
+            )
+        )
+    return reports[0].union(reports[1])
+
+
+def monthly_assignment_backlog(assignments: DataFrame) -> DataFrame:
+    """Assigned, completed and still open assignments per instance and month, without gaps.
+
+    `assignments` has one row per assignment: instance, assigned_date, completed_date. One
+    that is completed leaves the backlog in the later month of its two dates.
+    """
+    assigned, completed = (F.trunc(F.col(x).cast("date"), "month") for x in ("assigned_date", "completed_date"))
+    closed = F.when(completed.isNotNull(), F.greatest(assigned, completed))
+    changes = F.map_from_arrays(
+        F.array(F.lit("assigned"), F.lit("completed"), F.lit("closed")), F.array(assigned, completed, closed)
+    )
+    counts = (
+        assignments.where("assigned_date is not null")
+        .select("instance", F.explode(changes).alias("change", "month"))
+        .where("month is not null")
+        .groupBy("instance", "month")
+        .agg(*[F.count_if(F.col("change") == x).alias(x) for x in ("assigned", "completed", "closed")])
+    )
+    months = counts.groupBy("instance").agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        "instance", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month")
+    )
+    so_far = Window.partitionBy("instance").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        months.join(counts, ["instance", "month"], "left")
+        .select("instance", "month", *[F.coalesce(x, F.lit(0)).alias(x) for x in ("assigned", "completed", "closed")])
+        .select(
+            "instance",
+            "month",
+            F.col("assigned").alias("n_assigned"),
+            F.col("completed").alias("n_completed"),
+            F.sum(F.col("assigned") - F.col("closed")).over(so_far).alias("n_open"),
+        )
+    )

@@ -16,6 +16,7 @@ CASES = [
     ("archive_members", archives.expanded_members, archives.ARCHIVE_MEMBERS_SQL),
     ("archive_inventory_summary", archives.archive_inventory_summary, archives.ARCHIVE_INVENTORY_SUMMARY_SQL),
     ("instance_version_timeline", archives.instance_version_timeline, archives.INSTANCE_VERSION_TIMELINE_SQL),
+    ("stale_instances", archives.stale_instances, archives.STALE_INSTANCES_SQL),
     ("sidecar_filter", archives.sidecar_filter, archives.SIDECAR_FILTER_SQL),
     ("member_pairing_check", archives.member_pairing_check, archives.MEMBER_PAIRING_CHECK_SQL),
     ("root_tables", catalog.root_tables, catalog.ROOT_TABLES_SQL),
