@@ -1,13 +1,15 @@
 """Main text of web pages, with each site's template removed.
 
 Elements of a page are hashed with all they hold. Spark counts on how many pages of a
-host each such subtree occurs; those that recur on many are the site's template (menus,
-footers, standing notices) and are deleted. What is left is reduced to the article, and
+host each such subtree occurs; those that recur on a large share of them are the site's
+template (menus, footers, standing notices) and are deleted. Copies of a page count once,
+copies that differ in a word count each. What is left is reduced to the article, and
 elements that are never part of it by their kind or their class are left out, so pages of
 small sites come clean too.
 
 Articles quote and repeat each other. Paragraphs, headings and lists within an article
-therefore stay, however often they recur; only boxes around them can be template.
+therefore stay with all they hold, however often they recur; only boxes around them can
+be template.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 
 from driftload.llm.frames import map_batches, saved, small_or_shuffled
 
-# Pages of one host that make a subtree template.
-TEMPLATE_PAGES = 10
+# A subtree is template if it's on this share of a host's distinct pages, and on so many at least.
+TEMPLATE_SHARE, TEMPLATE_PAGES = 0.25, 10
 # Elements nested deeper become neighbours, as in browsers.
 DEEPEST = 400
 
@@ -116,15 +118,16 @@ def parse(html: str) -> Element:
     return root
 
 
-def subtree_hashes(root: Element) -> dict[int, int]:
-    """64-bit hashes, by element, of those subtrees that may be template.
+def subtree_hashes(root: Element) -> tuple[dict[int, int], int]:
+    """64-bit hashes, by element, of those subtrees that may be template, and that of the page.
 
     They cover tags and text, not attributes, which often differ from page to page.
     """
     hashes: dict[int, int] = {}
     kept: set[int] = set()  # elements that are or hold the article
     digests: dict[int, bytes] = {}
-    inside: dict[int, bool] = {id(root): False}
+    in_article: set[int] = set()
+    in_text: set[int] = set()  # text blocks of an article, and all they hold
     order = []
     waiting = [root]
     while waiting:
@@ -132,7 +135,10 @@ def subtree_hashes(root: Element) -> dict[int, int]:
         order.append(element)
         for x in element.parts:
             if not isinstance(x, str):
-                inside[id(x)] = inside[id(element)] or element.tag in ("article", "main")
+                if id(element) in in_article or element.tag in ("article", "main"):
+                    in_article.add(id(x))
+                    if id(element) in in_text or x.tag in _TEXT_BLOCKS:
+                        in_text.add(id(x))
                 waiting.append(x)
     for element in reversed(order):
         digest = hashlib.blake2b(element.tag.encode(), digest_size=8)
@@ -141,9 +147,9 @@ def subtree_hashes(root: Element) -> dict[int, int]:
         digests[id(element)] = digest.digest()
         if element.tag in ("", "html", "body", "article", "main", "h1") or any(id(x) in kept for x in element.parts):
             kept.add(id(element))
-        elif element.tag in _BLOCKS and not (inside[id(element)] and element.tag in _TEXT_BLOCKS):
+        elif element.tag in _BLOCKS and id(element) not in in_text:
             hashes[id(element)] = int.from_bytes(digest.digest(), "big", signed=True)
-    return hashes
+    return hashes, int.from_bytes(digests[id(root)], "big", signed=True)
 
 
 def host_of(url: str | None) -> str:
@@ -158,7 +164,7 @@ def _site_key(host: str) -> int:
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """Text of the article, its blocks two line ends apart; `template` holds subtree hashes to delete."""
     root = parse(html)
-    hashes = subtree_hashes(root) if template else {}
+    hashes = subtree_hashes(root)[0] if template else {}
 
     def dropped(element: Element, in_article: bool) -> bool:
         return (
@@ -205,11 +211,16 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
 
 
 def _subtrees(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    keys = []
+    sites, contents, keys = [], [], []
     for url, html in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist(), strict=True):
-        found = np.array(sorted(set(subtree_hashes(parse(html or "")).values())), dtype=np.int64)
-        keys.append(found ^ _site_key(host_of(url)))
-    yield pa.RecordBatch.from_arrays([batch.column("page_id").cast(pa.int64()), pa.array(keys, pa.list_(pa.int64()))], names=["page_id", "keys"])
+        hashes, content = subtree_hashes(parse(html or ""))
+        sites.append(_site_key(host_of(url)))
+        contents.append(content)
+        keys.append(np.array(sorted(set(hashes.values())), dtype=np.int64) ^ sites[-1])
+    yield pa.RecordBatch.from_arrays(
+        [batch.column("page_id").cast(pa.int64()), pa.array(sites, pa.int64()), pa.array(contents, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+        names=["page_id", "site", "content", "keys"],
+    )
 
 
 def _extract(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -223,7 +234,7 @@ def _extract(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     )
 
 
-def page_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def page_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """Main text of every page: page_id, url, text, n_chars (code points).
 
     `pages` has page_id, url and html; other columns are ignored. Null html gives an
@@ -231,10 +242,13 @@ def page_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFr
     returned like others; those without one are cleaned by kinds and classes only.
     """
     pages = pages.select("page_id", "url", "html")
-    found = saved(map_batches(pages, _subtrees, "page_id long, keys array<long>"), "subtrees")
-    found = found.select("page_id", F.explode("keys").alias("key"))
-    template = saved(found.groupBy("key").count().where(F.col("count") >= template_pages).select("key"), "template")
-    marked = found.join(small_or_shuffled(template), "key").groupBy("page_id").agg(F.collect_set("key").alias("keys"))
+    found = saved(map_batches(pages, _subtrees, "page_id long, site long, content long, keys array<long>"), "subtrees")
+    distinct = saved(found.groupBy("site", "content").agg(F.first("keys").alias("keys")), "distinct")
+    sites = saved(distinct.groupBy("site").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages), "sites")
+    counts = distinct.select("site", F.explode("keys").alias("key")).groupBy("site", "key").count().where(F.col("count") >= template_pages)
+    template = counts.join(small_or_shuffled(sites), "site").where(F.col("count") >= F.col("pages") * template_share)
+    template = saved(template.select("key").distinct(), "template")
+    marked = found.select("page_id", F.explode("keys").alias("key")).join(small_or_shuffled(template), "key").groupBy("page_id").agg(F.collect_set("key").alias("keys"))
     marked = small_or_shuffled(saved(marked, "marked"))
     return map_batches(
         pages.join(marked, "page_id", "left"), _extract, "page_id long, url string, text string, n_chars long"

@@ -182,6 +182,16 @@ def test_main_text_without_site_template(spark):
     assert [found[i] for i in (100, 101, 102, 103, 104)] == ["Only this", "", "Join us", "deep", "a b<"]
 
 
+def test_template_is_what_a_large_share_of_distinct_pages_holds(spark):
+    table = "<article><table><tr><td>Yes<td>{i}</table><blockquote><div>Quoted</div></blockquote><div>{often}</div></article>"
+    rows = [(i, f"http://a/{i}", table.format(i=i, often="Box" if i < 12 else i)) for i in range(60)]
+    rows += [(100 + i, f"http://b/{i}", "<div>Menu</div><p>One page at many addresses") for i in range(12)]
+    rows += [(200 + i, f"http://b/{i}", f"<div>Menu</div><p>Page {i}") for i in range(12)]
+    found = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Yes\n\n3\n\nQuoted\n\nBox"
+    assert (found[105], found[205]) == ("One page at many addresses", "Page 5")
+
+
 def test_vector_links_equal_all_pairs(spark):
     dice = np.random.default_rng(1)
     base = dice.normal(size=(30, 24))
