@@ -5,7 +5,8 @@ host each such subtree occurs; those that recur on a large share of them are the
 template (menus, footers, standing notices) and are deleted. Copies of a page count once,
 copies that differ in a word count each. What is left is reduced to the article, and
 elements that are never part of it by their kind or their class are left out, so pages of
-small sites come clean too.
+small sites come clean too. Boxes that hold the article stay whatever their kind or class,
+such as a form around the whole page.
 
 Articles quote and repeat each other. Paragraphs, headings and lists within an article
 therefore stay with all they hold, however often they recur; only boxes around them can
@@ -152,6 +153,35 @@ def subtree_hashes(root: Element) -> tuple[dict[int, int], int]:
     return hashes, int.from_bytes(digests[id(root)], "big", signed=True)
 
 
+def _with_holders(order: list[Element], tags: set[str]) -> set[int]:
+    """Elements of these tags and all around them; `order` has parents before children."""
+    found: set[int] = set()
+    for element in reversed(order):
+        if element.tag in tags or any(id(x) in found for x in element.parts):
+            found.add(id(element))
+    return found
+
+
+def article_holders(root: Element) -> set[int]:
+    """Elements that are or hold the article, so that their kind and class say nothing.
+
+    Comments and teasers are often articles too. Where an article has the main heading,
+    others don't count. Pages without articles have their text in the boxes that hold
+    most of it, menus and the like not counted.
+    """
+    order = list(root.walk())
+    titled = _with_holders(order, {"h1"})
+    articles = [x for x in order if x.tag == "article"]
+    found = titled | _with_holders(order, {"main"} if any(id(x) in titled for x in articles) else {"main", "article"})
+    if not articles and not any(x.tag == "main" for x in order):
+        sizes: dict[int, int] = {}
+        for element in reversed(order):
+            counted = element.tag == "form" or element.tag not in _NEVER
+            sizes[id(element)] = counted * sum(len(x.strip()) if isinstance(x, str) else sizes[id(x)] for x in element.parts)
+        found |= {x for x, size in sizes.items() if size * 2 > sizes[id(root)]}
+    return found
+
+
 def host_of(url: str | None) -> str:
     found = _HOST.match(url or "")
     return found[1].lower() if found else ""
@@ -165,13 +195,13 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """Text of the article, its blocks two line ends apart; `template` holds subtree hashes to delete."""
     root = parse(html)
     hashes = subtree_hashes(root)[0] if template else {}
+    holders = article_holders(root)
 
     def dropped(element: Element, in_article: bool) -> bool:
-        return (
+        return hashes.get(id(element)) in template or id(element) not in holders and (
             element.tag in _NEVER
             or (element.tag == "header" and not in_article)
             or bool(element.named and element.tag not in ("html", "body", "article", "main") and _NEVER_CLASS.search(element.named))
-            or hashes.get(id(element)) in template
         )
 
     def tops(element: Element, tag: str) -> Iterator[Element]:

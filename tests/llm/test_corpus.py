@@ -192,6 +192,18 @@ def test_template_is_what_a_large_share_of_distinct_pages_holds(spark):
     assert (found[105], found[205]) == ("One page at many addresses", "Page 5")
 
 
+@pytest.mark.parametrize("box", ["form", "div class='content no-sidebar'", "div class=has-sidebar", "div class=with-comments"])
+@pytest.mark.parametrize("article", ["<article><p>All of it</article>", "<main><p>All of it</main>", "<div><p>All of it</div>"])
+def test_boxes_around_the_article_stay(box, article):
+    page = f"<body><header><a>Site</a></header><{box}><nav>Menu</nav>{article}<div class=share>Share</div></{box.split()[0]}><footer>End</footer>"
+    assert page_text.main_text(page) == "All of it"
+
+
+def test_comments_that_are_articles_are_left_out():
+    page = "<article><h1>Title</h1><p>Text</article><div class=comments><article><p>A much longer comment</article></div>"
+    assert page_text.main_text(page) == "Title\n\nText"
+
+
 def test_vector_links_equal_all_pairs(spark):
     dice = np.random.default_rng(1)
     base = dice.normal(size=(30, 24))
