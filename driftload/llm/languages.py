@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from driftload.llm.arrays import LOWER, Texts, text_slices
 from driftload.llm.frames import map_batches
 
-# A language is learned from at most so many texts, characters of each, and bytes in all.
-SAMPLE_TEXTS, SAMPLE_CHARS, SAMPLE_BYTES = 100, 400, 24_000
+# A language is learned from at most so many distinct texts and about so many bytes in all. Each
+# text has an equal part in them, in pieces of so many characters spread over all of it.
+SAMPLE_TEXTS, SAMPLE_BYTES, PIECE = 100, 24_000, 60
 STRETCH = 256
 UNKNOWN = "und"
 _LETTERS = np.array([97 <= b <= 122 or b >= 128 for b in range(256)])
@@ -109,7 +110,7 @@ def train(samples: dict[str, list[str]]) -> Model:
     """Build the automata; a language whose texts hold no letter is left out."""
     joined = {}
     for language, texts in sorted(samples.items()):
-        data = _folded(np.frombuffer(" ".join(texts).encode(), dtype=np.uint8))[:SAMPLE_BYTES]
+        data = _folded(np.frombuffer(" ".join(texts).encode(), dtype=np.uint8))
         if (data != 32).any():
             joined[language] = data.tobytes()
     symbols = np.zeros(256, dtype=np.int32)
@@ -133,16 +134,29 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def spread_sample(text: Column, size: Column) -> Column:
+    """About `size` bytes of a text, in pieces at equal distances from its start to its end."""
+    length = F.length(text)
+    pieces = F.greatest(F.lit(2), F.ceil(size * length / F.octet_length(text) / PIECE)).cast("int")
+    begin = lambda i: (F.lit(1) + F.floor(i * (length - PIECE) / (pieces - 1))).cast("int")
+    cut = F.transform(F.sequence(F.lit(0), pieces - 1), lambda i: F.substring(text, begin(i), F.lit(PIECE)))
+    return F.when(length <= pieces * PIECE, text).otherwise(F.array_join(cut, " "))
+
+
 def fit(documents: DataFrame) -> Model:
     """Learn from a bounded sample of the labelled documents outside the held-out third."""
     usable = documents.where(F.col("lang").isNotNull() & (F.length("text") > 0) & ~held_out(F.col("doc_id")))
-    ids = usable.select("doc_id", "lang").withColumn(
-        "n", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    usable = usable.select("lang", "text", F.xxhash64("text").alias("text_id"))
+    of_language = Window.partitionBy("lang")
+    chosen = (
+        usable.select("lang", "text_id").distinct()
+        .withColumn("n", F.row_number().over(of_language.orderBy("text_id"))).where(F.col("n") <= SAMPLE_TEXTS)
+        .select("lang", "text_id", (SAMPLE_BYTES / F.count("*").over(of_language)).alias("size"))
     )
-    chosen = F.broadcast(ids.where(F.col("n") <= SAMPLE_TEXTS).select("doc_id").distinct())
-    rows = usable.join(chosen, "doc_id", "left_semi").select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "doc_id")
+    rows = usable.join(F.broadcast(chosen), ["lang", "text_id"])
+    rows = rows.select("lang", "text_id", spread_sample(F.col("text"), F.col("size")).alias("text"))
     samples: dict[str, list[str]] = {}
-    for row in sorted(rows.collect(), key=lambda x: (x.doc_id is None, x.doc_id, x.text)):
+    for row in sorted(rows.groupBy("lang", "text_id").agg(F.min("text").alias("text")).collect(), key=lambda x: x.text_id):
         samples.setdefault(row.lang, []).append(row.text)
     return train(samples)
 

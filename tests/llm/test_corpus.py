@@ -278,6 +278,20 @@ def test_languages_by_held_out_texts(spark):
     assert {found[i].lang_pred for i in (900, 901, 902)} == {"und"}
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    dice = random.Random(9)
+    text = lambda syllables: " ".join("".join(dice.choices(syllables, k=3)) for _ in range(150))
+    syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ein", "er"]}
+    notice = "Terms of use 0123. " * 30
+    rows = [(i, notice + text(syllables[lang]), lang) for i in range(60) for lang in [dice.choice(["aa", "bb"])]]
+    copied = notice + text(syllables["aa"])
+    rows += [(100 + i, copied, "aa") for i in range(300)]
+    rows += [(1000 + i, text(syllables[lang]), None) for i, lang in enumerate(["aa", "bb"] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in languages.languages(docs).collect()}
+    assert [found[1000 + i] for i in range(40)] == ["aa", "bb"] * 20
+
+
 def test_empty_tables(spark):
     docs, labels = frame(spark, []), spark.createDataFrame([], "doc_id long, toxic int")
     definition = pieces.read_tokenizer(reused_chunks.TOKENIZER)
