@@ -6,11 +6,13 @@ left is encoded. Every stage but the last returns the columns of `documents`. Be
 stages the documents are written as Parquet, so a stage can be rerun on its own and a
 lost executor never repeats earlier ones.
 
-A row without doc_id passes the stages that remove documents, as nothing names it.
+Rows are removed one by one, also where a doc_id is missing or names several of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +25,28 @@ from driftload.llm.reused_chunks import TOKENIZER, encoding_summary
 from driftload.llm.toxicity import toxicity
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose doc_id isn't in `ids`."""
-    return docs.join(small_or_shuffled(saved(ids.select("doc_id").distinct(), "removed")), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Documents but those that `rejected` returns the doc_id of.
+
+    It's given the documents under ids that name one row each: their doc_id, or the number
+    of the row if any doc_id is missing or repeated.
+    """
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        rows = docs.withColumn("row", F.col("doc_id"))
+    else:
+        rows = saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    ids = rejected(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(small_or_shuffled(saved(ids, "removed")), "row", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return _without(docs, toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("predicted = 1"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return _without(docs, lambda rows: toxicity(rows, labels, learned_from=docs).where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    return _without(docs, lambda rows: near_duplicates(rows).where("not kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +54,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return _without(docs, contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _without(docs, lambda rows: contaminated(rows, benchmark))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -187,14 +187,15 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
     return train(rows["text"], rows["toxic"].to_numpy() == 1)
 
 
-def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def toxicity(documents: DataFrame, labels: DataFrame, learned_from: DataFrame | None = None) -> DataFrame:
     """Score every text: doc_id, held_out, score (0 to 1), predicted (1 from a score of 0.3).
 
     `labels` has doc_id and toxic (0 or 1; other values and nulls are ignored; if a doc_id
     has both, it is toxic). Only texts enter a score. Null texts count as empty; all texts
-    without words have the same score. Other columns are ignored.
+    without words have the same score. Other columns are ignored. The doc_ids of `labels`
+    are those of `learned_from`, if given.
     """
-    spread = documents.sparkSession.sparkContext.broadcast(fit(documents, labels))  # 1 MB
+    spread = documents.sparkSession.sparkContext.broadcast(fit(documents if learned_from is None else learned_from, labels))  # 1 MB
 
     def score(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         scores = np.concatenate([spread.value.scores(x) for x in text_slices(batch.column("text"))])

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from driftload.llm import (
     contamination,
     languages,
@@ -292,6 +293,16 @@ def test_languages_are_learned_from_whole_texts(spark):
     assert [found[1000 + i] for i in range(40)] == ["aa", "bb"] * 20
 
 
+def test_rows_are_removed_one_by_one(spark, tmp_path):
+    passage, other = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = frame(spark, [(None, passage), (None, other), (5, passage), (5, "clean"), (6, other)])
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, other), (5, "clean"), (6, other)]
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.text for r in left) == [passage, other, "clean"]
+
+
 def test_empty_tables(spark):
     docs, labels = frame(spark, []), spark.createDataFrame([], "doc_id long, toxic int")
     definition = pieces.read_tokenizer(reused_chunks.TOKENIZER)
