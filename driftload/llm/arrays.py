@@ -52,6 +52,11 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return have
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """The 64-bit value that stands for each byte in hashes of byte strings."""
+    return _VALUES[data]
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Rabin-Karp hashes of values[start:end] for every span, from one prefix sum.
 
