@@ -109,11 +109,32 @@ class Words:
     hashes: np.ndarray
 
 
-def words_of(texts: Texts, lower: bool = False) -> Words:
-    """All runs of bytes other than ASCII white space, with a 64-bit hash of each."""
+def separated_slices(column: pa.Array, separators: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[Texts]:
+    """Like text_slices, but a longer text comes in several slices, cut behind separators.
+
+    `separators` marks the byte values that separate words. Only a single longer word is
+    handled whole.
+    """
+    for texts in text_slices(column, limit):
+        n, start = len(texts.data), 0
+        if n <= limit:
+            yield texts
+            continue
+        while start < n:
+            end = min(start + limit, n)
+            if end < n:
+                before = np.flatnonzero(separators[texts.data[start:end]])
+                after = end if len(before) else end + int(np.argmax(np.append(separators[texts.data[end:]], True)))
+                end = start + int(before[-1]) + 1 if len(before) else after
+            yield Texts(texts.data[start:end], np.array([0, end - start]), texts.first_row)
+            start = end
+
+
+def words_of(texts: Texts, lower: bool = False, white: np.ndarray = WHITE) -> Words:
+    """All runs of bytes other than white space (or what `white` marks instead), with a 64-bit hash of each."""
     data, offsets = texts.data, texts.offsets
     n = len(data)
-    white = WHITE[data]
+    white = white[data]
     opens = np.ones(n + 1, dtype=bool)
     opens[1:] = np.append(white[: n - 1], True) if n else True
     opens[offsets] = True
