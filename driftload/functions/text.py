@@ -17,7 +17,9 @@ class DumpFormat:
 
     Fields are separated by ``separator`` and quoted with ``quote`` when they hold
     a separator, a quote (doubled) or a line break; an unquoted ``null_token`` is
-    null. The bytes are decoded with ``encoding``.
+    null. The bytes are decoded with ``encoding``. A sidecar lists its columns as
+    objects with the keys ``name_key`` and ``type_key``, compared in lower case.
+    ``dialect`` names the type map; without one the archive's file name decides.
     """
 
     separator: str = "|"
@@ -26,6 +28,9 @@ class DumpFormat:
     encoding: str = "ISO-8859-1"
     sidecar_extension: str = "json"
     data_extension: str = "dat"
+    name_key: str = "column_name"
+    type_key: str = "column_type"
+    dialect: str | None = None
 
     def __post_init__(self):
         if len(self.separator) != 1 or len(self.quote) != 1 or self.separator == self.quote:
@@ -39,6 +44,36 @@ def _rx(ch: str) -> str:
     return ch if ch.isalnum() else "\\" + ch
 
 
+@dataclass(frozen=True)
+class DumpFormats:
+    """The dump format of each application (the first token of an archive's file name).
+
+    One entry per application of a company, so it is kept on the driver and becomes
+    part of the expressions. Applications without an entry use ``default``.
+    """
+
+    by_app: dict[str, DumpFormat]
+    default: DumpFormat = DumpFormat()
+
+    def value(self, app: Column, field: str) -> Column:
+        """A field of the format of each row's application."""
+        out = F.lit(getattr(self.default, field)).cast("string")
+        for name, fmt in self.by_app.items():
+            out = F.when(app == name, F.lit(getattr(fmt, field)).cast("string")).otherwise(out)
+        return out
+
+    def distinct(self, *fields: str) -> list[tuple[DumpFormat, Column]]:
+        """One format for each distinct combination of fields, and which values of a column ``app`` have it."""
+        groups: dict[tuple, list[str]] = {}
+        for name, fmt in self.by_app.items():
+            groups.setdefault(tuple(getattr(fmt, x) for x in fields), []).append(name)
+        named = F.coalesce(F.col("app").isin(*self.by_app), F.lit(False)) if self.by_app else F.lit(False)
+        common = tuple(getattr(self.default, x) for x in fields)
+        like_default = F.coalesce(F.col("app").isin(*groups.pop(common, [])), F.lit(False))
+        others = [(self.by_app[apps[0]], F.col("app").isin(*apps)) for apps in groups.values()]
+        return [(self.default, ~named | like_default), *others]
+
+
 class RecordPatterns:
     """Java regular expressions describing records of one dump format.
 

@@ -71,7 +71,7 @@ def ingested(spark: SparkSession, landing_dir: str, always: bool = False) -> tup
     reusable = False
     if not always and done and done[-1].generation == states[-1].generation:
         # Only an earlier complete run needs the input fingerprint to be compared.
-        signature = I.input_signature(landing, LoadPlan(landing).manifest)
+        signature = I.input_signature(landing)
         reusable = done[-1].signature == signature
     if reusable:
         W.attach(spark, wh)

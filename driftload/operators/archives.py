@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftload.functions import names
+from driftload.functions.text import DumpFormat
 from driftload.sources.landing import Landing
 
 
@@ -36,11 +37,18 @@ def version_tag(landing: Landing) -> DataFrame:
     )
 
 
-def dialect_select(landing: Landing) -> DataFrame:
-    """Source SQL dialect of every archive, chosen from its file name."""
+def _dialect(landing: Landing):
+    """The dialect that the application's dump format names, else the one of the file name."""
     path = F.col("path")
+    if landing.formats is None:
+        return names.dialect_of(path)
+    return F.coalesce(landing.formats.value(names.app_token(path), "dialect"), names.dialect_of(path))
+
+
+def dialect_select(landing: Landing) -> DataFrame:
+    """Source SQL dialect of every archive, chosen from its file name or its application's dump format."""
     return distinct_archives(landing).select(
-        "archive_id", names.file_name(path).alias("file_name"), names.dialect_of(path).alias("dialect")
+        "archive_id", names.file_name(F.col("path")).alias("file_name"), _dialect(landing).alias("dialect")
     )
 
 
@@ -56,7 +64,7 @@ def archive_facts(landing: Landing) -> DataFrame:
         names.app_token(path).alias("app"),
         names.version_token(path).alias("version"),
         names.version_token(path).isNotNull().alias("accepted"),
-        names.dialect_of(path).alias("dialect"),
+        _dialect(landing).alias("dialect"),
         names.landing_instance(path).alias("instance"),
         names.landing_dump_date(path).alias("dump_date"),
     )
@@ -184,11 +192,27 @@ def stale_instances(landing: Landing, days: int = 30, as_of: datetime.date | Non
     )
 
 
+def with_app(table: DataFrame, landing: Landing) -> DataFrame:
+    """Rows of a table with ``archive_id``, with the application of each archive as ``app``."""
+    if "app" in table.columns:
+        return table
+    apps = distinct_archives(landing).select("archive_id", names.app_token(F.col("path")).alias("app"))
+    return table.join(apps, "archive_id", "left")
+
+
+def members_of_kind(landing: Landing, field: str) -> DataFrame:
+    """Expanded members with the extension that their application's format gives to `field`."""
+    members = expanded_members(landing)
+    if landing.formats is None:
+        return members.filter(F.col("extension") == getattr(DumpFormat(), field))
+    wanted = F.lower(landing.formats.value(F.col("app"), field))
+    return with_app(members, landing).filter(F.col("extension") == wanted).drop("app")
+
+
 def sidecar_filter(landing: Landing) -> DataFrame:
     """Sidecar (schema) members of every archive and the table each one declares."""
     return (
-        expanded_members(landing)
-        .filter(F.col("extension") == "json")
+        members_of_kind(landing, "sidecar_extension")
         .select("archive_id", "member", "folder", F.lower("base_name").alias("table_name"))
     )
 

@@ -28,8 +28,6 @@ CHECKED_SCHEMA = (
     "count_ok boolean, value_ok boolean, bad_slots array<int>, version_table string"
 )
 
-FAILURE_ORDER = ("schema", "no_data_file", "header", "parse", "field_count", "bad_value")
-
 LOAD_KEYS = ["archive_id", "member"]
 
 
@@ -146,8 +144,14 @@ class LoadPlan:
         )
         ignored = self.ignored_names.groupBy(*LOAD_KEYS).agg(F.collect_set("column_name").alias("ignored"))
         small = self.small
+        manifest = self.manifest.withColumn("readable", F.lit(True))
+        if self.landing.unreadable is not None:
+            broken = self.landing.unreadable.select("archive_id", F.col("member").alias("data_member"), F.lit(True).alias("broken"))
+            manifest = self.manifest.join(broken.distinct(), ["archive_id", "data_member"], "left").withColumn(
+                "readable", F.col("broken").isNull()
+            )
         return (
-            self.manifest.join(small(headers), ["archive_id", "data_member"], "left")
+            manifest.join(small(headers), ["archive_id", "data_member"], "left")
             .join(small(table_cols), "version_table", "left")
             .join(small(ignored), LOAD_KEYS, "left")
             .join(small(self.own_schema_usable), LOAD_KEYS, "left")
@@ -230,6 +234,7 @@ class LoadPlan:
                 "src_version",
                 "version_table",
                 F.coalesce("own_usable", F.lit(False)).alias("own_usable"),
+                "readable",
                 cols.isNotNull().alias("has_table"),
                 F.size(header).alias("width"),
                 F.when(cols.isNotNull(), slot_types).alias("slot_types"),
@@ -253,6 +258,7 @@ class LoadPlan:
                 "src_version",
                 "version_table",
                 "own_usable",
+                "readable",
                 "has_table",
                 "width",
                 "slot_types",
@@ -323,6 +329,7 @@ class LoadPlan:
         reason = (
             F.when(~F.col("own_usable"), "schema")
             .when(F.col("data_member").isNull(), "no_data_file")
+            .when(~F.col("readable"), "unreadable")
             .when(~F.col("header_ok"), "header")
             .when(~F.col("parses"), "parse")
             .when(bad_count > 0, "field_count")

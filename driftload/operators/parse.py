@@ -10,6 +10,7 @@ so that one enormous member is still spread over many bounded tasks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from driftload.functions.text import (
     record_fields,
 )
 from driftload.operators import scan
+from driftload.operators.archives import with_app
 from driftload.session import bounded_broadcast, materialise
 from driftload.sources.landing import Landing
 
@@ -49,7 +51,20 @@ def text_decode(landing: Landing, fmt: DumpFormat = DumpFormat()) -> DataFrame:
     )
 
 
+def _per_format(landing: Landing, fmt: DumpFormat, fields: tuple, step) -> list:
+    """Run a step for the lines of each distinct dump format; `fmt` is that of stores without formats."""
+    if landing.formats is None:
+        return [step(landing, fmt)]
+    lines = with_app(landing.lines, landing)
+    return [step(landing.replace(lines=lines.filter(apps), formats=None), f) for f, apps in landing.formats.distinct(*fields)]
+
+
 def member_headers(landing: Landing, fmt: DumpFormat = DumpFormat()) -> DataFrame:
+    """Every data member's header line and column names, each in its application's format."""
+    return reduce(DataFrame.unionByName, _per_format(landing, fmt, ("separator", "quote", "encoding"), _headers))
+
+
+def _headers(landing: Landing, fmt: DumpFormat) -> DataFrame:
     """Every data member's header line (lowest line number) and its column names.
 
     One aggregation over the lines (partial aggregation keeps a huge member
@@ -111,7 +126,17 @@ def parse_members(
     layout: ScanLayout = ScanLayout(),
     headers: DataFrame | None = None,
 ) -> ParsedMembers:
-    """Split every data member into records and fields.
+    """Split every data member into records and fields, with one plan for each distinct dump format."""
+    fields = ("separator", "quote", "null_token", "encoding")
+    parsed = _per_format(landing, fmt, fields, lambda part, f: _parse_members(part, f, layout, headers))
+    return ParsedMembers(
+        records=reduce(DataFrame.unionByName, (x.records for x in parsed)),
+        status=reduce(DataFrame.unionByName, (x.status for x in parsed)),
+    )
+
+
+def _parse_members(landing: Landing, fmt: DumpFormat, layout: ScanLayout, headers: DataFrame | None) -> ParsedMembers:
+    """Split the data members of one format into records and fields.
 
     The header line is dropped, blank lines between records are skipped, and a
     member with an unterminated quote or text after a closing quote parses to
@@ -126,7 +151,7 @@ def parse_members(
         normalise_line(decode_text(F.col("raw"), fmt)).alias("text"),
     )
     if headers is None:
-        headers = materialise(member_headers(landing, fmt))
+        headers = materialise(_headers(landing, fmt))
     first_lines = headers.select(
         "archive_id", "member", "header_line_no", _chunk_of(F.col("header_line_no"), layout.chunk_lines).alias("chunk")
     )

@@ -9,9 +9,13 @@ explicitly.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftload.functions.text import DumpFormat
 from driftload.functions.types import is_known_type
 from driftload.operators import archives as arc
 from driftload.operators.catalog import parent_columns_spec, parent_tables
@@ -25,12 +29,12 @@ def _cleaned(text):
     return F.lower(F.translate(text, STRIPPED_CHARS, ""))
 
 
-def _sidecar_elements(cleaned):
+def _sidecar_elements(cleaned, fmt: DumpFormat):
     """The list elements of a strictly valid sidecar, else null.
 
     Valid means strict JSON (no single quotes, nothing truncated, nothing after
     the closing bracket): a list whose elements are objects with string values
-    under ``column_name`` and ``column_type``.
+    under the two keys of the format.
     """
     parsed = F.try_parse_json(cleaned)
     elements = F.try_variant_get(parsed, "$", "array<variant>")
@@ -39,22 +43,29 @@ def _sidecar_elements(cleaned):
     in_list = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit("]"))), "$", "array<variant>")
     in_object = F.try_parse_json(F.concat(F.lit('{"list":'), cleaned, F.lit("}")))
     alone = (F.size(in_list) == 1) & in_object.isNotNull()
-    is_text = "schema_of_variant(variant_get(e, '$.{0}')) = 'STRING'"
+    is_text = "schema_of_variant(variant_get(e, '{0}')) = 'STRING'"
     all_text = F.expr(
         f"forall(try_variant_get(try_parse_json(c), '$', 'array<variant>'),"
-        f" e -> coalesce({is_text.format('column_name')} AND {is_text.format('column_type')}, false))"
+        f" e -> coalesce({is_text.format(_key(fmt.name_key))} AND {is_text.format(_key(fmt.type_key))}, false))"
     )
     trimmed = F.trim(cleaned)
     valid = trimmed.startswith("[") & trimmed.endswith("]") & elements.isNotNull() & alone
     return elements, valid, all_text
 
 
-def _unique_sidecars(landing: Landing) -> DataFrame:
+def _key(name: str) -> str:
+    """The path of a key in lower-cased JSON."""
+    if not re.fullmatch(r"[\w .-]+", name):
+        raise ValueError(f"unsupported key of a sidecar: {name!r}")
+    return f'$["{name.lower()}"]'
+
+
+def _unique_sidecars(sidecars: DataFrame, fmt: DumpFormat) -> DataFrame:
     """One text per (archive, member): a readable copy wins over an unreadable one."""
     cleaned = _cleaned(F.col("content"))
-    elements, valid, all_text = _sidecar_elements(F.col("c"))
+    elements, valid, all_text = _sidecar_elements(F.col("c"), fmt)
     scored = (
-        landing.sidecars.select("archive_id", "member", "content", cleaned.alias("c"))
+        sidecars.select("archive_id", "member", "content", cleaned.alias("c"))
         .select("archive_id", "member", "content", "c", F.coalesce(valid & all_text, F.lit(False)).alias("ok"))
     )
     return scored.groupBy("archive_id", "member").agg(
@@ -67,16 +78,24 @@ def sidecar_scan(landing: Landing) -> DataFrame:
 
     Anything that is not a strictly valid list of column objects yields no rows.
     """
-    elements, valid, all_text = _sidecar_elements(F.col("c"))
-    parsed = _unique_sidecars(landing).select(
+    if landing.formats is None:
+        return _declared_columns(landing.sidecars, DumpFormat())
+    sidecars = arc.with_app(landing.sidecars, landing)
+    parts = [_declared_columns(sidecars.filter(apps), fmt) for fmt, apps in landing.formats.distinct("name_key", "type_key")]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _declared_columns(sidecars: DataFrame, fmt: DumpFormat) -> DataFrame:
+    elements, valid, all_text = _sidecar_elements(F.col("c"), fmt)
+    parsed = _unique_sidecars(sidecars, fmt).select(
         "archive_id", "member", F.when(valid & all_text, elements).alias("elements")
     )
     return parsed.select("archive_id", "member", F.posexplode("elements").alias("p", "e")).select(
         "archive_id",
         "member",
         (F.col("p") + 1).cast("int").alias("pos"),
-        F.trim(F.variant_get("e", "$.column_name", "string")).alias("column_name"),
-        F.trim(F.variant_get("e", "$.column_type", "string")).alias("column_type"),
+        F.trim(F.variant_get("e", _key(fmt.name_key), "string")).alias("column_name"),
+        F.trim(F.variant_get("e", _key(fmt.type_key), "string")).alias("column_type"),
     )
 
 
@@ -161,14 +180,13 @@ def unregistered_tables(landing: Landing) -> DataFrame:
 def ingest_manifest(landing: Landing) -> DataFrame:
     """The list of loads: one per registered sidecar of an accepted archive.
 
-    The data member is the ``.dat`` member of the same archive and folder whose
+    The data member is the data file (``.dat`` unless the format says otherwise) of the same archive and folder whose
     base name equals the sidecar's ignoring case (the smallest name if several).
     """
     parents = F.broadcast(parent_tables(landing))
     sidecars = _sidecars_of_accepted(landing).join(parents, "table_name", "left_semi")
     data = (
-        arc.expanded_members(landing)
-        .filter(F.col("extension") == "dat")
+        arc.members_of_kind(landing, "data_extension")
         .groupBy("archive_id", "folder", F.lower("base_name").alias("table_name"))
         .agg(F.min("member").alias("data_member"))
     )

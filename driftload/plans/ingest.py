@@ -24,22 +24,41 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
-from driftload.functions.text import DumpFormat
+from driftload.functions.text import DumpFormat, DumpFormats
 from driftload.functions.types import convert_text
 from driftload.operators import catalog, parse
+from driftload.operators.archives import accepted_archives
 from driftload.operators.loads import CHECKED_SCHEMA, LoadPlan, load_audit_columns
 from driftload.plans import warehouse as W
 from driftload.session import bounded_broadcast, materialise
 from driftload.sources.landing import Landing
+from driftload.sources.zipdump import import_zip_folder
 
 ACTIONS = ("recreate", "create", "purge")
+# Failed loads that an error message names; the audit lists all.
+NAMED_FAILURES = 1000
+
+
+class LoadsFailed(Exception):
+    """Some loads of a run failed, after all others had ended; `loads` names them."""
+
+    def __init__(self, loads: list[str], count: int):
+        self.loads = loads
+        more = f" and {count - len(loads)} more" if count > len(loads) else ""
+        super().__init__(f"{count} loads failed: {', '.join(loads)}{more}")
+
 
 @dataclass(frozen=True)
 class IngestOptions:
+    """`raise_failures`: raise LoadsFailed at the end of a run with failed loads; what succeeded stays loaded."""
+
     fmt: DumpFormat = DumpFormat()
     layout: parse.ScanLayout = parse.ScanLayout()
     max_batches: int | None = None  # commit at most this many version tables per call
+    raise_failures: bool = False
 
 
 def parent_specs_by_table(landing: Landing) -> dict[str, list[tuple[str, str]]]:
@@ -50,12 +69,20 @@ def parent_specs_by_table(landing: Landing) -> dict[str, list[tuple[str, str]]]:
     return spec
 
 
-def input_signature(landing: Landing, manifest: DataFrame) -> str:
-    """A fingerprint of the contents of all input tables, to recognise a rerun of the same input."""
+def input_signature(landing: Landing) -> str:
+    """A fingerprint of all input tables, to recognise a rerun of the same input.
+
+    It covers the names, lengths and times of their files, which takes no read of their
+    columns; tables that don't come from files count by their contents.
+    """
     parts = []
-    for table in (manifest.select("archive_id", "member", "data_member", "path"), *landing.tables()):
-        hashed = F.xxhash64(*(F.col(c) for c in sorted(table.columns)))
-        parts.append(table.agg(F.count(F.lit(1)), F.sum(hashed.cast("decimal(38,0)"))).first())
+    for table in landing.tables():
+        try:
+            rows = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        except AnalysisException:
+            rows = table
+        hashed = F.xxhash64(*(F.col(c) for c in sorted(rows.columns)))
+        parts.append(rows.agg(F.count(F.lit(1)), F.sum(hashed.cast("decimal(38,0)"))).first())
     return hashlib.sha1(repr([tuple(map(str, p)) for p in parts]).encode()).hexdigest()
 
 
@@ -257,10 +284,11 @@ def read_audit(spark: SparkSession, wh: W.Warehouse, generation: str | None = No
 
 
 def current_audit(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
-    """The latest audit row of every load in the current generation."""
+    """The latest audit row of every load in the current generation, and of every unreadable archive (member is null)."""
     audit = read_audit(spark, wh)
-    latest = audit.groupBy("archive_id", "member", "version_table").agg(F.max_by("run_key", "committed_at").alias("run_key"))
-    return audit.join(latest, ["archive_id", "member", "version_table", "run_key"])
+    load = ["archive_id", "member", "version_table"]
+    rest = F.struct(*(x for x in audit.columns if x not in load))
+    return audit.groupBy(*load).agg(F.max_by(rest, "committed_at").alias("last")).select(*load, "last.*")
 
 
 def ingest_summary(
@@ -271,7 +299,7 @@ def ingest_summary(
         audit = read_audit(spark, wh, generation).filter(F.col("run_key") == run_key)
     else:
         audit = current_audit(spark, wh)
-    return audit.groupBy("version_table", "table_name", "src_version").agg(
+    return audit.filter("version_table is not null").groupBy("version_table", "table_name", "src_version").agg(
         F.count(F.lit(1)).alias("loads"),
         F.count_if(F.col("status") == "failed").alias("failed_loads"),
         F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("bigint").alias("rows"),
@@ -299,7 +327,7 @@ def ingest_dumps(
         parent_refresh(spark, landing, wh, "purge")
         return None
     plan = LoadPlan(landing, options.fmt, options.layout).prepare()
-    signature = input_signature(landing, plan.manifest)
+    signature = input_signature(landing)
     W.ensure_database(spark, wh)
     run_key, generation, resumed, staged = _pick_run(spark, wh, action, signature)
     specs = parent_specs_by_table(landing)
@@ -330,12 +358,67 @@ def ingest_dumps(
     finished = load_pass(spark, landing, wh, plan, run_key, generation, staged, action, signature, options)
     if not finished:
         return None
+    if landing.unreadable is not None:
+        _audit_unreadable(landing, wh, run_key, generation)
     W.record_run_event(spark, wh, run_key, action, signature, generation, "completed")
     for t in spark.catalog.listTables(wh.database):
         spark.catalog.refreshTable(wh.qualified(t.name))
+    if options.raise_failures:
+        _raise_failures(read_audit(spark, wh, generation).filter(F.col("run_key") == run_key), landing)
     return ingest_summary(spark, wh, run_key, generation)
 
 
+def _audit_unreadable(landing: Landing, wh: W.Warehouse, run_key: str, generation: str):
+    """Audit rows, without member and version table, of accepted archives that could not be opened."""
+    archives = landing.unreadable.filter("member is null").select("archive_id", "error")
+    given = {
+        "run_key": F.lit(run_key),
+        "generation": F.lit(generation),
+        "archive_id": F.col("archive_id"),
+        "src_version": F.col("version"),
+        "rows_loaded": F.lit(0),
+        "status": F.lit("failed"),
+        "error": F.concat(F.lit("archive unreadable: "), F.col("error")),
+        "reason": F.lit("unreadable"),
+        "committed_at": F.current_timestamp(),
+    }
+    columns = [given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(W.AUDIT_SCHEMA)]
+    rows = accepted_archives(landing).join(archives, "archive_id").select(*columns)
+    _overwrite_parts(rows.coalesce(1), wh.registry("audit"))
+
+
+def _raise_failures(audit: DataFrame, landing: Landing):
+    failed = audit.filter("status = 'failed'").join(landing.archives.select("archive_id", "path").distinct(), "archive_id")
+    count = failed.count()
+    if count:
+        names = failed.select(F.concat_ws(": ", "path", "member").alias("name")).orderBy("name").limit(NAMED_FAILURES)
+        raise LoadsFailed([r.name for r in names.collect()], count)
+
+
+def ingest_zip_folder(
+    spark: SparkSession,
+    zip_folder: str,
+    landing_dir: str,
+    wh: W.Warehouse,
+    type_maps: DataFrame,
+    parent_specs: DataFrame,
+    formats: DumpFormats | None = None,
+    options: IngestOptions = IngestOptions(),
+) -> DataFrame:
+    """Load every ZIP dump of a folder, each in its application's format, and return the audit.
+
+    The parents are recreated. The audit has a row per load, and one without member for
+    each archive that could not be opened though its name gives a version. The landing
+    tables that the folder is read into stay in `landing_dir`.
+    """
+    landing = import_zip_folder(spark, zip_folder, landing_dir, type_maps, parent_specs, formats=formats)
+    ingest_dumps(spark, landing, wh, "recreate", options)
+    paths = landing.archives.select("archive_id", F.substring_index("path", "/", -1).alias("path"))
+    return current_audit(spark, wh).join(paths, "archive_id").select(
+        "path", "member", "version_table", "status", "rows_loaded", "error"
+    )
+
+
 def _merged_schema(spark: SparkSession, plan: LoadPlan, fixed: dict) -> DataFrame:
     """Version schemas with already-registered tables keeping their first columns."""
     rows = [(vt, parent, v, i + 1, n, t) for vt, (parent, v, cols) in fixed.items() for i, (n, t) in enumerate(cols)]

@@ -19,6 +19,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftload.functions.text import DumpFormats
+
 LANDING_TABLES = (
     "dump_archives",
     "archive_members",
@@ -32,7 +34,12 @@ LANDING_TABLES = (
 
 @dataclass(frozen=True)
 class Landing:
-    """The landing tables as DataFrames. Every operator takes this bundle."""
+    """The landing tables as DataFrames. Every operator takes this bundle.
+
+    ``formats`` is given where applications write their dumps differently, and
+    ``unreadable`` (archive_id, member, error) lists files that could not be read: whole
+    archives (member is null) and members. Loads of unreadable data members fail.
+    """
 
     archives: DataFrame
     members: DataFrame
@@ -41,9 +48,11 @@ class Landing:
     type_maps: DataFrame
     parent_specs: DataFrame
     catalog: DataFrame | None = None
+    unreadable: DataFrame | None = None
+    formats: DumpFormats | None = None
 
     def tables(self) -> list[DataFrame]:
-        return [x for x in self.__dict__.values() if x is not None]
+        return [x for x in self.__dict__.values() if isinstance(x, DataFrame)]
 
     def replace(self, **changes) -> "Landing":
         fields = dict(self.__dict__)

@@ -35,6 +35,9 @@ CASES = [
     ("nvarchar(5)", "", True),
     ("string", "", True),
 ]
+WHOLE = [("int", "12"), ("smallint", "3"), ("bigint", "4"), ("boolean", "yes"), ("decimal(12,2)", "1.5"), ("float", "1e3"),
+         ("double", "2.5"), ("date", "2024-02-29"), ("timestamp", "2024-01-02"), ("timestamp_ntz", "2024-01-02 03:04:05.1")]
+CASES += [case for t, v in WHOLE for case in ((t, v, True), (t, f"{v}\n", False), (t, f"\n{v}", False))]
 
 
 @pytest.mark.parametrize("type_name,text,valid", CASES)
