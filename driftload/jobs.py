@@ -23,6 +23,7 @@ from driftload.operators.loads import CHECKED_SCHEMA, LoadPlan
 from driftload.plans import analytics as A
 from driftload.plans import history as H
 from driftload.plans import ingest as I
+from driftload.plans import maintenance as M
 from driftload.plans import warehouse as W
 from driftload.session import derived_folder, tune
 from driftload.sources.landing import Landing, read_landing
@@ -409,6 +410,32 @@ def retry_failed_loads(spark, landing_dir):
     return I.retry_failed_loads(spark, landing, wh)
 
 
+def _fresh(spark, landing_dir, kind: str, options=I.IngestOptions()):
+    """A new ingestion in a warehouse of its own, for jobs that change what is stored."""
+    landing = _landing(spark, landing_dir)
+    wh = warehouse_for(spark, landing_dir, f"{kind}-{W.new_run_key()}")
+    I.ingest_dumps(spark, landing, wh, options=options)
+    return landing, wh
+
+
+def load_throughput_by_table(spark, landing_dir):
+    """Ingest anew and measure it: rows, decoded bytes and seconds per version table."""
+    _, wh = _fresh(spark, landing_dir, "throughput", I.IngestOptions(measure=True))
+    return M.load_throughput(spark, wh)
+
+
+def promote_common_columns(spark, landing_dir):
+    """Ingest, then widen each parent by the columns that all its version tables share."""
+    _, wh = _fresh(spark, landing_dir, "promote")
+    return M.promote_common_columns(spark, wh)
+
+
+def snapshot_retention(spark, landing_dir):
+    """Ingest, then remove all but each instance's newest snapshot from the version tables."""
+    landing, wh = _fresh(spark, landing_dir, "retention")
+    return M.snapshot_retention(spark, wh, landing)
+
+
 def schema_registry(spark, landing_dir):
     """The persisted catalogue of parent and version tables."""
     _, wh = ingested(spark, landing_dir)

@@ -25,11 +25,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from driftload.functions.text import DumpFormat, DumpFormats
 from driftload.functions.types import convert_text
-from driftload.operators import catalog, parse
+from driftload.operators import catalog, parse, timing
 from driftload.operators.archives import accepted_archives
 from driftload.operators.loads import CHECKED_SCHEMA, LoadPlan, load_audit_columns
 from driftload.plans import warehouse as W
@@ -53,12 +52,17 @@ class LoadsFailed(Exception):
 
 @dataclass(frozen=True)
 class IngestOptions:
-    """`raise_failures`: raise LoadsFailed at the end of a run with failed loads; what succeeded stays loaded."""
+    """How a run reads dumps and what it reports.
+
+    `raise_failures`: raise LoadsFailed at the end of a run with failed loads; what succeeded
+    stays loaded. `measure`: record rows, bytes and seconds of every data file.
+    """
 
     fmt: DumpFormat = DumpFormat()
     layout: parse.ScanLayout = parse.ScanLayout()
     max_batches: int | None = None  # commit at most this many version tables per call
     raise_failures: bool = False
+    measure: bool = False
 
 
 def parent_specs_by_table(landing: Landing) -> dict[str, list[tuple[str, str]]]:
@@ -77,10 +81,8 @@ def input_signature(landing: Landing) -> str:
     """
     parts = []
     for table in landing.tables():
-        try:
-            rows = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        except AnalysisException:
-            rows = table
+        file = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+        rows = table.select(*file).distinct() if table.inputFiles() else table
         hashed = F.xxhash64(*(F.col(c) for c in sorted(rows.columns)))
         parts.append(rows.agg(F.count(F.lit(1)), F.sum(hashed.cast("decimal(38,0)"))).first())
     return hashlib.sha1(repr([tuple(map(str, p)) for p in parts]).encode()).hexdigest()
@@ -165,6 +167,23 @@ def version_rows(
     )
 
 
+def with_registered_parents(spark: SparkSession, landing: Landing, wh: W.Warehouse) -> Landing:
+    """The landing store with the parents' columns as registered, those promoted since included."""
+    known = {(t, n) for t, cols in parent_specs_by_table(landing).items() for n, _ in cols}
+    parents = W.read_catalogue(spark, wh, W.current_generation(spark, wh)).filter("parent_name is null").collect()
+    promoted = [
+        (p.table_name, i, name, kind)
+        for p in parents
+        for i, (name, kind) in enumerate(p.columns, start=1)
+        if (p.table_name, name) not in known and any(t == p.table_name for t, _ in known)
+    ]
+    if not promoted:
+        return landing
+    columns = ["table_name", "pos", "column_name", "column_type"]
+    added = spark.createDataFrame(promoted, "table_name string, pos int, column_name string, column_type string")
+    return landing.replace(parent_specs=landing.parent_specs.select(*columns).unionByName(added))
+
+
 def _pick_run(spark, wh, mode, signature):
     """Resume the latest unfinished run of this mode and input, or start a new one.
 
@@ -208,7 +227,10 @@ def load_pass(
     """
     staging = wh.staging(run_key)
     if not staged_before:
-        plan.checked_records.write.mode("overwrite").partitionBy("version_table").parquet(staging)
+        checked = plan.checked_records
+        if options.measure:
+            checked = checked.select(*StructType.fromDDL(CHECKED_SCHEMA).names).mapInArrow(timing.with_seconds, timing.TIMED_SCHEMA)
+        checked.write.mode("overwrite").partitionBy("version_table").parquet(staging)
         W.record_run_event(spark, wh, run_key, mode, signature, generation, "staged")
     staged = spark.read.schema(CHECKED_SCHEMA).parquet(staging)
     outcomes = materialise(plan.outcomes(staged))
@@ -260,6 +282,10 @@ def load_pass(
             F.current_timestamp().alias("committed_at"),
         )
     )
+    if options.measure:
+        timed = spark.read.schema(timing.TIMED_SCHEMA).parquet(staging)
+        metrics = timing.file_metrics(timed, outcomes.filter(F.col("version_table").isin(names)), parse.dump_scan(landing))
+        _overwrite_parts(metrics.select(F.lit(run_key).alias("run_key"), "*").coalesce(1), wh.registry("metrics"))
     _overwrite_parts(audit.repartition(1), wh.registry("audit"))
     for t in with_data:
         W.register_batch(spark, wh, generation, t.table_name, t.src_version, t.version_table, run_key)
@@ -326,8 +352,10 @@ def ingest_dumps(
     if action == "purge":
         parent_refresh(spark, landing, wh, "purge")
         return None
-    plan = LoadPlan(landing, options.fmt, options.layout).prepare()
     signature = input_signature(landing)
+    if action == "create":
+        landing = with_registered_parents(spark, landing, wh)
+    plan = LoadPlan(landing, options.fmt, options.layout).prepare()
     W.ensure_database(spark, wh)
     run_key, generation, resumed, staged = _pick_run(spark, wh, action, signature)
     specs = parent_specs_by_table(landing)
@@ -439,6 +467,7 @@ def retry_failed_loads(
     'loaded'. Version tables keep their columns.
     """
     W.attach(spark, wh)
+    landing = with_registered_parents(spark, landing, wh)
     generation = W.current_generation(spark, wh)
     failed = current_audit(spark, wh).filter(F.col("status") == "failed").select("archive_id", "member")
     base = LoadPlan(landing, options.fmt, options.layout)
@@ -485,6 +514,7 @@ def ingest_archives(
     if state is not None and state.completed:
         return
     W.attach(spark, wh)
+    landing = with_registered_parents(spark, landing, wh)
     base = LoadPlan(landing, options.fmt, options.layout, by_landing=True)
     fixed = registered_versions(spark, wh, generation)
     plan = base

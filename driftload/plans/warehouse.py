@@ -6,6 +6,8 @@ Layout under a warehouse folder::
     _registry/runs       run events (started, staged, completed)
     _registry/catalogue  every parent and version table with its lineage and columns
     _registry/audit      one row per load and run; a version table's batch counts from here on
+    _registry/rewrites   batches whose rows now lie in another folder
+    _registry/metrics    rows, bytes and seconds per data file of measured runs
 
 A parent is a Parquet table partitioned by ``src_version`` and ``load_batch``
 holding the parent's columns; a version table is a table over one
@@ -51,6 +53,11 @@ AUDIT_SCHEMA = (
     "data_member string, table_name string, src_version string, records bigint, bad_records bigint, "
     "rows_loaded bigint, status string, error string, reason string, committed_at timestamp"
 )
+REWRITES_SCHEMA = "generation string, version_table string, load_batch string, folder string, at string"
+METRICS_SCHEMA = (
+    "run_key string, version_table string, archive_id bigint, member string, data_member string, rows bigint, "
+    "bytes bigint, seconds double"
+)
 
 
 def quote(name: str) -> str:
@@ -160,7 +167,11 @@ def drop_table(spark: SparkSession, wh: Warehouse, table: str):
 
 
 def create_parent(spark: SparkSession, wh: Warehouse, generation: str, parent: str, columns: list[tuple[str, str]]):
-    """Create a parent table (if missing) partitioned by src_version and load_batch."""
+    """Create a parent table (if missing) partitioned by src_version and load_batch.
+
+    An existing one gains the columns it lacks. Its files hold those of the version
+    tables, so earlier rows have their values at once.
+    """
     cols = ", ".join(f"{quote(stored_name(n))} {storage_type(t)}" for n, t in columns)
     lineage = ", ".join(f"{n} {t}" for n, t in LINEAGE_COLUMNS)
     spark.sql(
@@ -168,6 +179,10 @@ def create_parent(spark: SparkSession, wh: Warehouse, generation: str, parent: s
         f"USING parquet PARTITIONED BY (src_version, load_batch) "
         f"LOCATION {literal(wh.parent_location(generation, parent))}"
     )
+    present = {x.lower() for x in spark.table(wh.qualified(parent)).columns}
+    added = ", ".join(f"{quote(stored_name(n))} {storage_type(t)}" for n, t in columns if stored_name(n).lower() not in present)
+    if added:
+        spark.sql(f"ALTER TABLE {wh.qualified(parent)} ADD COLUMNS ({added})")
 
 
 def create_version_table(
@@ -184,15 +199,38 @@ def create_version_table(
 
 
 def register_batch(
-    spark: SparkSession, wh: Warehouse, generation: str, parent: str, src_version: str, table: str, load_batch: str
+    spark: SparkSession,
+    wh: Warehouse,
+    generation: str,
+    parent: str,
+    src_version: str,
+    table: str,
+    load_batch: str,
+    folder: str | None = None,
 ):
-    """Make a written batch visible through its parent and its version table."""
-    location = f"{wh.version_location(generation, parent, src_version)}/load_batch={load_batch}"
-    spark.sql(
-        f"ALTER TABLE {wh.qualified(parent)} ADD IF NOT EXISTS "
-        f"PARTITION (src_version={literal(src_version)}, load_batch={literal(load_batch)}) LOCATION {literal(location)}"
-    )
-    spark.sql(f"ALTER TABLE {wh.qualified(table)} ADD IF NOT EXISTS PARTITION (load_batch={literal(load_batch)})")
+    """Make a written batch visible through its parent and its version table.
+
+    `folder` is where its rows lie if it has been rewritten; readers switch to it at once.
+    """
+    location = literal(f"{wh.version_location(generation, parent, src_version)}/{folder or f'load_batch={load_batch}'}")
+    batch = f"load_batch={literal(load_batch)}"
+    for name, partition in ((parent, f"src_version={literal(src_version)}, {batch}"), (table, batch)):
+        spark.sql(f"ALTER TABLE {wh.qualified(name)} ADD IF NOT EXISTS PARTITION ({partition}) LOCATION {location}")
+        if folder:
+            spark.sql(f"ALTER TABLE {wh.qualified(name)} PARTITION ({partition}) SET LOCATION {location}")
+
+
+def rewritten_folders(spark: SparkSession, wh: Warehouse, generation: str) -> dict[tuple[str, str], str]:
+    """Where the rows of rewritten batches lie: (version table, batch) -> folder."""
+    rows = read_registry(spark, wh, "rewrites", REWRITES_SCHEMA).filter(F.col("generation") == generation)
+    latest = rows.groupBy("version_table", "load_batch").agg(F.max_by("folder", "at").alias("folder"))
+    return {(r.version_table, r.load_batch): r.folder for r in latest.collect()}
+
+
+def committed_batches(spark: SparkSession, wh: Warehouse, generation: str) -> list:
+    """Batches with loaded rows: table_name, src_version, version_table and run_key."""
+    audit = read_registry(spark, wh, "audit", AUDIT_SCHEMA).filter(F.col("generation") == generation)
+    return audit.filter("status = 'loaded'").select("table_name", "src_version", "version_table", "run_key").distinct().collect()
 
 
 def current_generation(spark: SparkSession, wh: Warehouse) -> str | None:
@@ -215,8 +253,8 @@ def attach(spark: SparkSession, wh: Warehouse) -> bool:
             create_parent(spark, wh, generation, t.table_name, t.columns)
         else:
             create_version_table(spark, wh, generation, t.parent_name, t.src_version, t.table_name, t.columns)
-    audit = read_registry(spark, wh, "audit", AUDIT_SCHEMA).filter(F.col("generation") == generation)
-    batches = audit.filter("status = 'loaded'").select("table_name", "src_version", "version_table", "run_key").distinct()
-    for b in batches.collect():
-        register_batch(spark, wh, generation, b.table_name, b.src_version, b.version_table, b.run_key)
+    folders = rewritten_folders(spark, wh, generation)
+    for b in committed_batches(spark, wh, generation):
+        folder = folders.get((b.version_table, b.run_key))
+        register_batch(spark, wh, generation, b.table_name, b.src_version, b.version_table, b.run_key, folder)
     return True
