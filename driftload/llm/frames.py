@@ -16,11 +16,18 @@ from pyspark.sql.types import StructType
 # Rows up to which a saved table of narrow rows (a few numbers each) is broadcast.
 # Larger ones are joined by a shuffle, with the same result.
 BROADCAST_ROWS = 1_000_000
+# Bytes of the batches in which rows travel to Python. Spark's own limit is ten times as
+# high, and a task holds a batch several times over.
+BATCH_BYTES = 6 << 20
 _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application: tasks import it there."""
+    """Send this package to the executors, once per application: tasks import it there.
+
+    Also bounds the batches that this session's tasks exchange with Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     context = spark.sparkContext
     if context.applicationId not in _shipped:
         _shipped.add(context.applicationId)

@@ -27,6 +27,7 @@ from driftload.llm.frames import map_batches, saved, ship_package
 TOP = 20
 # Documents of one index block, and intervals that a search splits at once.
 BLOCK_DOCUMENTS = 10_000
+BLOCK_BYTES = 16 << 20
 STEP = 64
 # Terms of queries (each once per query) that one pass over the documents handles; more make further passes.
 PASS_TERMS = 500_000
@@ -170,6 +171,19 @@ class Index:
             bounds = np.append(bounds[keep], self.highest(places[a - start], places[b - start])[1] @ weights)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches joined up to about BLOCK_DOCUMENTS rows or BLOCK_BYTES."""
+    held, rows, size = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        rows, size = rows + batch.num_rows, size + batch.nbytes
+        if rows >= BLOCK_DOCUMENTS or size >= BLOCK_BYTES:
+            yield pa.concat_batches(held)
+            held, rows, size = [], 0, 0
+    if rows:
+        yield pa.concat_batches(held)
+
+
 def _best(scores: DataFrame, keys: list, top: int) -> DataFrame:
     order = Window.partitionBy(*keys).orderBy(F.desc("score"), "doc_id")
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
@@ -216,15 +230,14 @@ def _pass(documents: DataFrame, queries: DataFrame, top: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[list[tuple[int, int]]] = [[] for _ in asked]
-        for batch in batches:
-            for part in (batch.slice(i, BLOCK_DOCUMENTS) for i in range(0, batch.num_rows, BLOCK_DOCUMENTS)):
-                part = part.sort_by("doc_id")
-                documents_of, term, count = _unpacked(part)
-                if not len(term):
-                    continue
-                impact = impacts(count, part.column("n_terms").to_numpy()[documents_of], n_documents, all_terms)
-                block = Index(part.column("doc_id").to_numpy(), documents_of, term, impact, len(wanted))
-                found = [block.search(*query, best, top) for query, best in zip(asked, found, strict=True)]
+        for part in _blocks(batches):
+            part = part.sort_by("doc_id")
+            documents_of, term, count = _unpacked(part)
+            if not len(term):
+                continue
+            impact = impacts(count, part.column("n_terms").to_numpy()[documents_of], n_documents, all_terms)
+            block = Index(part.column("doc_id").to_numpy(), documents_of, term, impact, len(wanted))
+            found = [block.search(*query, best, top) for query, best in zip(asked, found, strict=True)]
         out = [(i, doc_id, -score) for i, best in enumerate(found) for score, doc_id in best]
         if out:
             item, *numbers = (pa.array(x, pa.int64()) for x in zip(*out, strict=True))

@@ -113,14 +113,20 @@ def _texts_with(bags: Bags) -> np.ndarray:
 
 @dataclass
 class Model:
-    """What remains of the trained layers for scoring: a weight per subword, and the bias."""
+    """What remains of the trained layers for scoring: a weight per subword, and the bias.
+
+    Of a text without words only `share` is known: how many of the labelled texts are toxic.
+    """
 
     weights: np.ndarray
     bias: float
+    share: float = 0.0
 
     def scores(self, texts: Texts) -> np.ndarray:
-        highest, _, _ = _highest(bags_of(texts), self.weights)
-        return 1 / (1 + np.exp(-np.clip(highest + self.bias, -30, 30)))
+        bags = bags_of(texts)
+        highest, _, _ = _highest(bags, self.weights)
+        scores = 1 / (1 + np.exp(-np.clip(highest + self.bias, -30, 30)))
+        return np.where(np.diff(bags.first) > 0, scores, self.share)
 
 
 def train(texts: pa.Array, toxic: np.ndarray, passes: int = PASSES) -> Model:
@@ -168,7 +174,7 @@ def train(texts: pa.Array, toxic: np.ndarray, passes: int = PASSES) -> Model:
     vectors, out, bias = layers
     weights = np.zeros(BUCKETS, dtype=np.float32)
     weights[known] = (vectors @ (out[:, 1] - out[:, 0]))[:-1]
-    return Model(weights, float(bias[1] - bias[0]))
+    return Model(weights, float(bias[1] - bias[0]), float(toxic.mean()))
 
 
 def held_out(doc_id: Column) -> Column:
