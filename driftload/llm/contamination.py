@@ -10,7 +10,8 @@ it by at most a quarter of its words (inserted, deleted or replaced).
    meet again, so few edits leave most steps equal.
 3. Every repetition compares a few sampled steps. A window that agrees with its item in
    all samples of any repetition is a candidate. 96 repetitions find a window that agrees
-   in 40 % of the steps with a chance above 99.8 %.
+   in 40 % of the steps with a chance above 99.8 %. Deleted words leave a shorter passage,
+   so windows are compared at their full length and at lengths with fewer words.
 4. The exact edit distance decides.
 """
 
@@ -30,9 +31,11 @@ from driftload.llm.frames import map_batches
 
 EDITS = 0.25
 WALKS, SAMPLES_OF_WALK, SAMPLED_STEPS = 8, 12, 3
+# Lengths at which a window is compared: the item's, less these shares of the edits allowed.
+SHORTER = (0, 0.5, 1)
 # Bytes of benchmark text that go to every task at once; more are searched in several passes.
 ITEM_BYTES = 8 << 20
-_HITS = 20_000  # windows compared at a time
+_STEPS = 2_000_000  # steps of walks compared at a time
 _PLAIN = np.array([b if chr(LOWER[b]).isalnum() or b >= 128 else 32 for b in range(256)], dtype=np.uint8)
 
 
@@ -88,30 +91,36 @@ def _hits(items: Items, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs[:, 0], pairs[:, 1]
 
 
-def _walk(codes: np.ndarray, begin: np.ndarray, end: np.ndarray, steps: int, seed: int) -> np.ndarray:
-    """CGK embeddings of codes[begin:end]: the word read at each step, -2 behind the end."""
+def _walk(codes: np.ndarray, begin: np.ndarray, end: np.ndarray, steps: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """CGK embeddings of codes[begin:end]: the word read at each step, -2 behind the end, and its place."""
     out = np.full((steps, len(begin)), -2, dtype=np.int64)
+    places = np.empty((steps, len(begin)), dtype=np.int64)
     at = begin.copy()
     for step in range(steps):
         inside = at < end
         word = np.where(inside, codes[np.minimum(at, len(codes) - 1)], -2)
-        out[step] = word
+        out[step], places[step] = word, at
         # A random bit for each pair of step and word.
         bit = ((word.astype(np.uint64) + np.uint64(step * 1_000_003 + seed * 7_368_787)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)
         at += inside & (bit * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(63)).astype(bool)
-    return out
+    return out, places
 
 
 def _alike(items: Items, item: np.ndarray, codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Whether item and window agree in all sampled steps of any repetition."""
+    """Whether item and window, at any of its lengths, agree in all sampled steps of any repetition."""
     found = np.zeros(len(item), dtype=bool)
     sizes = items.sizes[item]
     steps = 2 * int(sizes.max())
     for seed in range(WALKS):
-        same = _walk(codes, begin, end, steps, seed) == _walk(items.words, items.first[item], items.first[item + 1], steps, seed)
-        random = np.random.Generator(np.random.PCG64(seed))
-        for sample in random.random((SAMPLES_OF_WALK, SAMPLED_STEPS)):
-            found |= np.logical_and.reduce([same[(2 * x * sizes).astype(int), np.arange(len(item))] for x in sample])
+        of_item, _ = _walk(items.words, items.first[item], items.first[item + 1], steps, seed)
+        window, places = _walk(codes, begin, end, steps, seed)
+        samples = np.random.Generator(np.random.PCG64(seed)).random((SAMPLES_OF_WALK, SAMPLED_STEPS))
+        for share in SHORTER:
+            # A shorter window is walked alike up to its end.
+            last = end - (share * EDITS * sizes).astype(int)
+            same = np.where(places < last, window, -2) == of_item
+            for sample in samples:
+                found |= np.logical_and.reduce([same[(2 * x * sizes).astype(int), np.arange(len(item))] for x in sample])
     return found
 
 
@@ -144,8 +153,9 @@ def search(items: Items, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarr
     codes = np.where(items.vocabulary[codes] == hashes, codes, -1)
     item, start = _hits(items, codes)
     found = []
-    for at in range(0, len(item), _HITS):
-        i, s = item[at : at + _HITS], start[at : at + _HITS]
+    most_hits = max(1, _STEPS // (2 * int(items.sizes.max())))
+    for at in range(0, len(item), most_hits):
+        i, s = item[at : at + most_hits], start[at : at + most_hits]
         size = items.sizes[i]
         most = (EDITS * size).astype(int)
         # The word that led here lies in the window, and so does the row that holds it.

@@ -9,13 +9,12 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-# Rows up to which a saved table of narrow rows (a few numbers each) is broadcast.
-# Larger ones are joined by a shuffle, with the same result.
-BROADCAST_ROWS = 1_000_000
+# Bytes up to which a saved table is broadcast. Larger ones are joined by a shuffle, with the same result.
+BROADCAST_BYTES = 64 << 20
 # Bytes of the batches in which rows travel to Python. Spark's own limit is ten times as
 # high, and a task holds a batch several times over.
 BATCH_BYTES = 6 << 20
@@ -68,9 +67,22 @@ def saved(df: DataFrame, name: str = "step") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def small_or_shuffled(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a saved table of narrow rows for broadcast if its count proves it small."""
-    return F.broadcast(table) if table.count() <= rows else table
+def _bytes(column: Column, kind: DataType) -> Column:
+    """About the memory that a value takes."""
+    if isinstance(kind, StructType):
+        return sum((_bytes(column[x.name], x.dataType) for x in kind.fields), F.lit(16))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.greatest(F.size(column), F.lit(0)) * 8, F.lit(0)) + 16
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(column), F.lit(0)) + 16
+    return F.lit(16)
+
+
+def small_or_shuffled(table: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a saved table for broadcast if the bytes of its rows prove it small."""
+    size = sum((_bytes(F.col(f"`{x.name}`"), x.dataType) for x in table.schema.fields), F.lit(0))
+    total = table.agg(F.sum(size.cast("long"))).first()[0] or 0
+    return F.broadcast(table) if total <= most else table
 
 
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:

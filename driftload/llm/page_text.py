@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from driftload.llm.frames import map_batches, saved, small_or_shuffled
 
-# A subtree is template if it's on this share of a host's distinct pages, and on so many at least.
-TEMPLATE_SHARE, TEMPLATE_PAGES = 0.25, 10
+# A subtree is template if it's on this share of a host's distinct pages, and on more than one.
+TEMPLATE_SHARE = 0.5
 # Elements nested deeper become neighbours, as in browsers.
 DEEPEST = 400
 
@@ -41,23 +41,22 @@ _BLOCKS = _TEXT_BLOCKS | set(
     "figcaption thead tbody tfoot tr td th caption hr center hgroup search".split()
 )
 _NEVER = set("nav footer aside form button select dialog menu head search label".split())
-_NEVER_CLASS = re.compile(
-    r"(^|[\s_-])(ads?|adverts?|advertisements?|adsense|sponsor(ed)?|promo(tion)?s?|banners?|cookies?|consent|gdpr|notices?|alerts?"
-    r"|newsletter|subscribe|signup|popup|modal|overlay|sidebars?|comments?|replies|disqus|respond|related|recommended|share|sharing"
-    r"|social|menus?|nav|navbar|navigation|breadcrumbs?|footer|pagination|skip)($|[\s_-])",
-    re.IGNORECASE,
+# Class names and ids say what a box is if every word in them is one of the first kind or neutral.
+_NEVER_WORDS = set(
+    "ad ads advert adverts advertisement advertisements adsense sponsor sponsored promo promos promotion promotions banner banners "
+    "cookie cookies consent gdpr notice notices alert alerts newsletter subscribe signup popup modal overlay sidebar sidebars comment "
+    "comments replies disqus respond related recommended share sharing social menu menus nav navbar navigation breadcrumb breadcrumbs "
+    "footer pagination skip".split()
 )
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|\Z)", re.DOTALL
-)
-_CLASS = re.compile(
-    r"(^|[\s_-])(ads?|adverts?|advertisements?|adsense|sponsor(ed)?|promo(tion)?s?|banners?|cookies?|consent|gdpr|notices?|alerts?"
-    r"|newsletter|subscribe|signup|popup|modal|overlay|sidebars?|comments?|replies|disqus|respond|related|recommended|share|sharing"
-    r"|social|menus?|nav|navbar|navigation|breadcrumbs?|footer|pagination|skip)($|[\s_-])",
-    re.IGNORECASE,
+_NEUTRAL_WORDS = set(
+    "a all area articles bar block bottom box btn button buttons container content form global group inline inner item items js left "
+    "link links list main mobile outer page pages panel posts primary right row secondary section site the to top widget wrap wrapper".split()
 )
+# Prose within an article stays, whatever its class.
+_PROSE = _TEXT_BLOCKS - {"ul", "ol", "li"}
+# Quotes enclose a value only behind an equals sign.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)", re.DOTALL
 )
 _CLASS = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|\S+)", re.IGNORECASE)
 _HOST = re.compile(r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)")
@@ -148,7 +147,7 @@ def subtree_hashes(root: Element) -> tuple[dict[int, int], int]:
         digests[id(element)] = digest.digest()
         if element.tag in ("", "html", "body", "article", "main", "h1") or any(id(x) in kept for x in element.parts):
             kept.add(id(element))
-        elif element.tag in _BLOCKS and id(element) not in in_text:
+        elif element.tag in _BLOCKS and element.tag not in _PROSE and id(element) not in in_text:
             hashes[id(element)] = int.from_bytes(digest.digest(), "big", signed=True)
     return hashes, int.from_bytes(digests[id(root)], "big", signed=True)
 
@@ -182,6 +181,15 @@ def article_holders(root: Element) -> set[int]:
     return found
 
 
+def never_by_name(named: str) -> bool:
+    """Whether a class name or id says that an element is no part of an article."""
+    for name in named.lower().split():
+        words = set(re.split(r"[_-]+", name)) - {""}
+        if words & _NEVER_WORDS and words <= _NEVER_WORDS | _NEUTRAL_WORDS:
+            return True
+    return False
+
+
 def host_of(url: str | None) -> str:
     found = _HOST.match(url or "")
     return found[1].lower() if found else ""
@@ -201,7 +209,11 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
         return hashes.get(id(element)) in template or id(element) not in holders and (
             element.tag in _NEVER
             or (element.tag == "header" and not in_article)
-            or bool(element.named and element.tag not in ("html", "body", "article", "main") and _NEVER_CLASS.search(element.named))
+            or (
+                element.tag not in ("html", "body", "article", "main")
+                and not (in_article and element.tag in _PROSE)
+                and never_by_name(element.named)
+            )
         )
 
     def tops(element: Element, tag: str) -> Iterator[Element]:
@@ -264,20 +276,38 @@ def _extract(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     )
 
 
-def page_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
+def site_templates(pages: DataFrame, template_share: float = TEMPLATE_SHARE) -> DataFrame:
+    """Subtrees that recur on a large share of their host's distinct pages, as one column `key`.
+
+    Keep the result of a large crawl to clean later pages of the same hosts alike.
+    """
+    return _templates(_found(pages.select("page_id", "url", "html")), template_share)
+
+
+def _found(pages: DataFrame) -> DataFrame:
+    return saved(map_batches(pages, _subtrees, "page_id long, site long, content long, keys array<long>"), "subtrees")
+
+
+def _templates(found: DataFrame, template_share: float) -> DataFrame:
+    distinct = saved(found.groupBy("site", "content").agg(F.first("keys").alias("keys")), "distinct")
+    sites = saved(distinct.groupBy("site").agg(F.count("*").alias("pages")), "sites")
+    counts = distinct.select("site", F.explode("keys").alias("key")).groupBy("site", "key").count().where("count > 1")
+    template = counts.join(small_or_shuffled(sites), "site").where(F.col("count") >= F.col("pages") * template_share)
+    return saved(template.select("key").distinct(), "template")
+
+
+def page_texts(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Main text of every page: page_id, url, text, n_chars (code points).
 
     `pages` has page_id, url and html; other columns are ignored. Null html gives an
     empty text. Pages without a host count as one site. Rows that repeat a page_id are
     returned like others; those without one are cleaned by kinds and classes only.
+    `templates` comes from site_templates, by default of these same pages: with it, a
+    page's text doesn't depend on the other pages given.
     """
     pages = pages.select("page_id", "url", "html")
-    found = saved(map_batches(pages, _subtrees, "page_id long, site long, content long, keys array<long>"), "subtrees")
-    distinct = saved(found.groupBy("site", "content").agg(F.first("keys").alias("keys")), "distinct")
-    sites = saved(distinct.groupBy("site").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages), "sites")
-    counts = distinct.select("site", F.explode("keys").alias("key")).groupBy("site", "key").count().where(F.col("count") >= template_pages)
-    template = counts.join(small_or_shuffled(sites), "site").where(F.col("count") >= F.col("pages") * template_share)
-    template = saved(template.select("key").distinct(), "template")
+    found = _found(pages)
+    template = _templates(found, TEMPLATE_SHARE) if templates is None else templates
     marked = found.select("page_id", F.explode("keys").alias("key")).join(small_or_shuffled(template), "key").groupBy("page_id").agg(F.collect_set("key").alias("keys"))
     marked = small_or_shuffled(saved(marked, "marked"))
     return map_batches(

@@ -200,6 +200,28 @@ def test_boxes_around_the_article_stay(box, article):
     assert page_text.main_text(page) == "All of it"
 
 
+@pytest.mark.parametrize("tag", ['a href="x""', "a title=it's", "a title='say \"'", "b class='x' data-a"])
+def test_stray_quotes_lose_no_text(tag):
+    page = f"<article><p>One <{tag}>two</{tag[0]}> three<p title='5 > 4'>Four</article>"
+    assert page_text.main_text(page) == "One two three\n\nFour"
+
+
+@pytest.mark.parametrize("name", ["class=related-work", "id=share-price", "class=notice-period", "class='lead notice'"])
+def test_prose_stays_whatever_its_class(name):
+    assert page_text.main_text(f"<article><p {name}>Text</p><ul class=share-links><li>Share</ul></article>") == "Text"
+    if "-" in name:
+        assert page_text.main_text(f"<div {name}>Text</div>") == "Text"
+
+
+def test_text_does_not_depend_on_the_other_pages_given(spark):
+    page = "<div>Join us</div><p>Text {0}</p><div>Box {0}</div>"
+    pages = spark.createDataFrame([(i, f"http://a/{i}", page.format(i)) for i in range(30)], "page_id long, url string, html string")
+    templates = page_text.site_templates(pages)
+    few = {r.page_id: r.text for r in page_text.page_texts(pages.where("page_id < 1"), templates).collect()}
+    two = {r.page_id: r.text for r in page_text.page_texts(pages.where("page_id < 2")).collect()}
+    assert few[0] == two[0] == "Text 0\n\nBox 0"
+
+
 def test_comments_that_are_articles_are_left_out():
     page = "<article><h1>Title</h1><p>Text</article><div class=comments><article><p>A much longer comment</article></div>"
     assert page_text.main_text(page) == "Title\n\nText"
@@ -238,6 +260,25 @@ def test_edited_benchmark_passages_are_found(spark):
     assert found == {(i, i) for i in range(40)}
 
 
+@pytest.mark.parametrize("kind", ["deleted", "inserted", "replaced"])
+def test_recall_at_the_most_edits_allowed(kind):
+    dice = random.Random(3)
+    word = lambda: "".join(dice.choices("abcdefgh", k=dice.randint(2, 7)))
+    items = [[word() for _ in range(dice.randint(12, 60))] for _ in range(150)]
+    docs = []
+    for item in items:
+        words = list(item)
+        for at in sorted(dice.sample(range(len(words)), len(words) // 4), reverse=True):
+            words[at : at + (kind != "inserted")] = [word()] if kind != "deleted" else []
+        docs.append(" ".join([word() for _ in range(150)] + words + [word() for _ in range(150)]))
+    known = contamination.read_items(np.arange(150), pa.array([" ".join(x) for x in items]))
+    found = set()
+    for texts in text_slices(pa.array(docs)):
+        row, item, _ = contamination.search(known, texts)
+        found |= set(zip((row + texts.first_row).tolist(), item.tolist(), strict=True))
+    assert found <= {(i, i) for i in range(150)} and len(found) >= 0.9 * 150
+
+
 def test_passage_with_too_many_edits_is_no_leak(spark):
     item = [f"word{i}x" for i in range(40)]
     docs = frame(spark, [(1, " ".join(item[:26] + ["other"] * 30))])
