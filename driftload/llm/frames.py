@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,6 +22,37 @@ BROADCAST_BYTES = 64 << 20
 # high, and a task holds a batch several times over.
 BATCH_BYTES = 6 << 20
 _shipped: set[str] = set()
+_caches: list = []
+_current_step = ""
+
+
+def kept_in_process(function: Callable) -> Callable:
+    """Cache what a step builds at some cost, for its later tasks in the same Python process.
+
+    Processes outlive their tasks and go on with those of other steps; these drop it.
+    """
+    cached = lru_cache(2)(function)
+    _caches.append(cached)
+    return cached
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, which allocators otherwise keep for themselves."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def begin_step(name: str) -> None:
+    """Drop what an earlier step left in this Python process."""
+    global _current_step
+    if name != _current_step:
+        _current_step = name
+        for cached in _caches:
+            cached.cache_clear()
+        gc.collect()
+        give_back_memory()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -88,11 +122,14 @@ def small_or_shuffled(table: DataFrame, most: int = BROADCAST_BYTES) -> DataFram
 def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
     """Apply `step` to every Arrow batch of a table, inside the executors."""
 
+    name = uuid.uuid4().hex
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_step(name)
         for batch in batches:
             if batch.num_rows:
                 yield from step(batch)
-        pa.default_memory_pool().release_unused()  # the process lives on for tasks of other steps
+        give_back_memory()
 
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.llm.arrays import Texts, Words, mix, text_slices, windows_of, words_of
-from driftload.llm.frames import map_batches, saved, small_or_shuffled
+from driftload.llm.frames import begin_step, map_batches, saved, small_or_shuffled
 
 WINDOW = 13
 # Text bytes whose runs meet in one bucket; they need about 40 bytes of memory a run.
@@ -129,6 +129,7 @@ def _runs(buckets: int, parts: int):
 
 def _settle(runs: pa.Table, parts: int) -> pa.Table:
     """Runs of one bucket that also start in a document with a smaller id, and those settled before."""
+    begin_step("settle")
     known = runs.select(_SETTLED.names).filter(runs["part"].is_valid())
     runs = runs.filter(runs["hashes"].is_valid())
     if not len(runs):
@@ -142,6 +143,7 @@ def _settle(runs: pa.Table, parts: int) -> pa.Table:
 
 def _merge(removed: pa.Table) -> pa.Table:
     """Maximal intervals of removed words for each document of one part."""
+    begin_step("merge")
     found = list(_by_document(_unpack(removed["ids"], np.int64), _unpack(removed["places"], np.uint32).astype(np.int64)))
     spans = [_intervals(at, WINDOW) for _, at in found]
     kind = pa.list_(pa.int32())

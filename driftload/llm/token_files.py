@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftload.llm.arrays import text_slices
-from driftload.llm.frames import map_batches, new_folder
+from driftload.llm.frames import kept_in_process, map_batches, new_folder
 from driftload.llm.pieces import PieceEncoder, library_encoder, load_tokenizer, read_tokenizer
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
@@ -27,7 +26,7 @@ ROW_GROUP_BYTES, PAGE_BYTES = 32 << 20, 256 << 10
 _FILE = "doc_id long, shard int, start_in_shard long, n_tokens long, ids array<int>"
 
 
-@lru_cache(2)
+@kept_in_process
 def _encoder(definition: str) -> PieceEncoder:
     return PieceEncoder(library_encoder(load_tokenizer(definition)))
 
