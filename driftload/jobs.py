@@ -577,6 +577,18 @@ def assignments_upsert(spark, landing_dir):
     return H.assignments_upsert(spark, wh, landing)
 
 
+def training_star_schema(spark, landing_dir):
+    """Current assignments joined to users and courses as last seen, from a persisted star schema."""
+    landing, wh = ingested(spark, landing_dir)
+    return H.training_star_schema(spark, wh, landing)
+
+
+def incomplete_snapshots(spark, landing_dir):
+    """Full exports that arrived cut short, by the records of the last complete one."""
+    landing, wh = ingested(spark, landing_dir)
+    return H.incomplete_snapshots(spark, wh, landing)
+
+
 def monthly_assignment_backlog(spark, landing_dir):
     """Assigned, completed and open training per instance and month."""
     return A.monthly_assignment_backlog(assignments_upsert(spark, landing_dir))
