@@ -3,6 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from driftload.operators import parse
 from driftload.operators.loads import LoadPlan
 from driftload.plans import analytics as A
 from driftload.plans import ingest as I
@@ -36,3 +37,13 @@ def test_record_checks_broadcast_load_metadata(spark, capsys):
     text = plan_text(plan.checked_records, capsys)
     assert "BroadcastHashJoin" in text
     assert "FlatMapGroupsInArrow" in text
+
+
+def below_first_line_join(df, capsys):
+    """The part of a plan that reads all lines to pick the first ones."""
+    tree = plan_text(df, capsys).split("\n\n")[0].splitlines()
+    return tree[next(i for i, line in enumerate(tree) if "BroadcastHashJoin LeftSemi" in line) :]
+
+
+def test_header_scan_sorts_only_first_lines(spark, capsys):
+    assert not any("Sort" in line for line in below_first_line_join(parse.header_scan(sample(spark)), capsys))
