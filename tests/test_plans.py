@@ -3,6 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from driftload import jobs
 from driftload.operators import parse
 from driftload.operators.loads import LoadPlan
 from driftload.plans import analytics as A
@@ -47,3 +48,8 @@ def below_first_line_join(df, capsys):
 
 def test_header_scan_sorts_only_first_lines(spark, capsys):
     assert not any("Sort" in line for line in below_first_line_join(parse.header_scan(sample(spark)), capsys))
+
+
+def test_identifier_validation_sorts_only_first_lines(spark, data_dir, capsys):
+    names = jobs.identifier_validation(spark, os.path.join(data_dir, "sf0.001"))
+    assert not any("Sort" in line for line in below_first_line_join(names, capsys))
