@@ -9,6 +9,7 @@ from driftload.operators.loads import LoadPlan
 from driftload.plans import analytics as A
 from driftload.plans import ingest as I
 from driftload.plans.warehouse import Warehouse
+from driftload.session import materialise
 from driftload.sources.landing import read_landing
 from tests.landing_builder import sample
 
@@ -53,3 +54,9 @@ def test_header_scan_sorts_only_first_lines(spark, capsys):
 def test_identifier_validation_sorts_only_first_lines(spark, data_dir, capsys):
     names = jobs.identifier_validation(spark, os.path.join(data_dir, "sf0.001"))
     assert not any("Sort" in line for line in below_first_line_join(names, capsys))
+
+
+def test_small_derived_tables_take_one_partition(spark):
+    table = materialise(spark.range(100).repartition(8))
+    assert table.rdd.getNumPartitions() == 1
+    assert sorted(r.id for r in table.collect()) == list(range(100))
