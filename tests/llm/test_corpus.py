@@ -134,6 +134,37 @@ def test_chunked_encoding_is_exact():
     assert found == [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+class CountedTokenizer:
+    """A tokenizer that counts the texts it is given one by one."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode(self, text, **options):
+        self.texts += 1
+        return self.tokenizer.encode(text, **options)
+
+    def encode_batch(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch(texts, **options)
+
+
+@pytest.mark.parametrize("name", [token_files.TOKENIZER, reused_chunks.TOKENIZER])
+def test_short_pieces_are_encoded_together(name):
+    tokenizer = CountedTokenizer(pieces.load_tokenizer(pieces.read_tokenizer(name)))
+    dice = random.Random(5)
+    parts = ["a", "The", "ing", "é", "e\u0301", "\u0301", "'s", "12", ".", "漢字", "😀", "\u00a0", "\u3000", "\x1f", "<|endoftext|>"]
+    word = lambda: "".join(dice.choices(parts, dice.choices([1, 40], k=len(parts)), k=dice.randint(1, 5)))
+    distinct = list({dice.choice([" ", "\n", "  ", "\t ", " \n"]) + word() for _ in range(5000)}) + ["", " ", "a", "b  ", " c"]
+    found = pieces.library_encoder(tokenizer)(distinct)
+    calls = tokenizer.texts
+    assert found == [x.ids for x in tokenizer.encode_batch(distinct, add_special_tokens=False)]
+    plain = [f" w{i}" for i in range(1000)]
+    tokenizer.texts = 0
+    pieces.library_encoder(tokenizer)(plain)
+    assert calls < len(distinct) and tokenizer.texts <= 10
+
+
 def test_encoding_round_trip(spark):
     rows = corpus(4)
     found = reused_chunks.encoding_summary(frame(spark, rows), pieces.read_tokenizer(reused_chunks.TOKENIZER)).collect()
