@@ -9,6 +9,8 @@ from driftload.plans import analytics as A
 from driftload.plans import ingest as I
 from driftload.plans import warehouse as W
 from driftload.plans.warehouse import Warehouse
+from driftload.session import tune
+from driftload.sources.landing import Landing
 from tests.landing_builder import build, sample, sidecar
 
 
@@ -129,3 +131,35 @@ def test_odd_names_load_and_tables_of_others_stay(spark):
     assert (row.src_member, row.src_member_in_dump) == ("users.dat", "gold")
     assert [r.src_version for r in spark.table("t_names.users").collect()] == ["v2-rc1"]
     assert spark.table("t_names.report_users").count() == 3
+
+
+def test_records_are_written_without_a_shuffle(spark, monkeypatch):
+    real, plans = I.version_rows, []
+
+    def recording(*args):
+        rows = real(*args)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(I, "version_rows", recording)
+    I.ingest_dumps(tune(spark), sample(spark), fresh("t_unshuffled"))
+    assert len(plans) == 2
+    assert not [p for p in plans if "Exchange hashpartitioning" in p]
+
+
+def test_the_input_fingerprint_takes_one_query_for_all_files(spark, tmp_path):
+    tables = {name: spark.range(3) for name in ("archives", "members", "sidecars", "lines", "type_maps", "parent_specs")}
+
+    def written():
+        for name, table in tables.items():
+            table.write.mode("overwrite").parquet(f"{tmp_path}/{name}")
+        return Landing(**{name: spark.read.parquet(f"{tmp_path}/{name}") for name in tables})
+
+    landing = written()
+    spark.sparkContext.setJobGroup("fingerprint", "")
+    first = I.input_signature(landing)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("fingerprint")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) <= 4
+    assert I.input_signature(landing) == first
+    assert I.input_signature(written()) != first
