@@ -1,16 +1,20 @@
+import contextlib
 import datetime
 import tempfile
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pyspark.sql import functions as F
 
+from driftload import jobs
 from driftload.plans import analytics as A
 from driftload.plans import ingest as I
 from driftload.plans import warehouse as W
 from driftload.plans.warehouse import Warehouse
 from driftload.session import tune
-from driftload.sources.landing import Landing
+from driftload.sources.landing import LANDING_TABLES, Landing
 from tests.landing_builder import build, sample, sidecar
 
 
@@ -163,3 +167,39 @@ def test_the_input_fingerprint_takes_one_query_for_all_files(spark, tmp_path):
     assert 0 < len(jobs) <= 4
     assert I.input_signature(landing) == first
     assert I.input_signature(written()) != first
+
+
+def landing_folder(spark, folder):
+    landing = sample(spark)
+    tables = (landing.archives, landing.members, landing.sidecars, landing.lines, landing.type_maps, landing.parent_specs)
+    for name, table in zip(LANDING_TABLES, tables):
+        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame([], "table_name string").write.parquet(f"{folder}/catalog_relations.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("lock", [threading.Lock(), contextlib.nullcontext()], ids=["one session", "several sessions"])
+def test_jobs_that_ingest_can_run_at_the_same_time(spark, tmp_path, monkeypatch, lock):
+    monkeypatch.setattr(jobs, "_INGESTING", lock)
+    folder = landing_folder(spark, tmp_path)
+    names = [jobs.load_audit, jobs.load_audit, jobs.bad_rows_quarantine, jobs.ingest_dumps]
+    with ThreadPoolExecutor(len(names)) as pool:
+        found = list(pool.map(lambda job: job(spark, folder).collect(), names))
+    assert sorted((r.archive_id, r.status) for r in found[0]) == sorted((r.archive_id, r.status) for r in found[1])
+    assert [r.archive_id for r in found[2]] == [3]
+    assert {r.version_table: r.rows for r in found[3]} == {"v1_users": 2, "v2_users": 2}
+
+
+def test_a_later_session_uses_a_complete_ingestion(spark, tmp_path, monkeypatch):
+    folder = landing_folder(spark, tmp_path)
+    first = jobs.ingested(spark, folder)[1]
+    monkeypatch.setattr(jobs, "_READY", {})
+    assert jobs.ingested(spark, folder)[1] == first
+    assert jobs.ingested(spark, folder, always=True)[1] != first
+
+
+def test_registry_rows_written_at_the_same_time_are_all_kept(spark):
+    wh = fresh("t_registry")
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda i: W.record_run_event(spark, wh, str(i), "create", "", "g", "started"), range(16)))
+    assert {s.run_key for s in W.run_states(spark, wh)} == {str(i) for i in range(16)}
