@@ -3,6 +3,7 @@ import tempfile
 from collections import Counter
 
 import duckdb
+from pyspark.sql import functions as F
 
 from driftload.plans import analytics as A
 from driftload.plans import ingest as I
@@ -36,3 +37,19 @@ def test_rollups_match_duckdb(spark, data_dir):
         want = Counter(tuple(r[names.index(c)] for c in df.columns) for r in rel.fetchall())
         got = Counter(tuple(r[c] for c in df.columns) for r in df.collect())
         assert got == want
+
+
+def test_distinct_estimates_are_close_and_keep_the_plan_small(spark):
+    columns = {
+        "many": "id % 20000",
+        "odd`name": "concat('v', id % 7000)",
+        "few": "cast(id % 3 as double)",
+        "days": "date_add(date'2026-01-01', cast(id % 400 as int))",
+        "half": "if(id % 2 = 0, id % 50, null)",
+        "none": "cast(null as boolean)",
+    }
+    rows = spark.range(60000).select(*[F.expr(x).alias(name) for name, x in columns.items()])
+    found = rows.agg(*[A.distinct_estimate(name).alias(str(i)) for i, name in enumerate(columns)])
+    for estimate, exact in zip(found.first(), (20000, 7000, 3, 400, 25, 0)):
+        assert abs(estimate - exact) <= 0.05 * exact
+    assert "more fields" not in found._jdf.queryExecution().executedPlan().toString()
