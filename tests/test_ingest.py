@@ -203,3 +203,10 @@ def test_registry_rows_written_at_the_same_time_are_all_kept(spark):
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(lambda i: W.record_run_event(spark, wh, str(i), "create", "", "g", "started"), range(16)))
     assert {s.run_key for s in W.run_states(spark, wh)} == {str(i) for i in range(16)}
+
+
+def test_the_driver_drops_what_each_step_has_left(spark, monkeypatch):
+    real, calls = I.release, []
+    monkeypatch.setattr(I, "release", lambda session: calls.append(real(session)))
+    assert summary_of(I.ingest_dumps(spark, sample(spark), fresh("t_release"))) == {"v1_users": (1, 0, 2), "v2_users": (3, 1, 2)}
+    assert len(calls) == 3
